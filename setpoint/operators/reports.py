@@ -16,12 +16,13 @@ from setpoint.functions import (
     is_finished_score,
     match_date,
     percent_fraction,
+    scaled_fraction,
     season_of,
     team_key,
     total_sets,
 )
 from setpoint.operators.appearances import AWAY, HOME, appearances, side_values
-from setpoint.schema import MATCH_COLUMNS, PERCENT_COLUMNS
+from setpoint.schema import MATCH_COLUMNS, PERCENT_COLUMNS, SCALED_COLUMNS
 
 
 def _count_if(test: Column) -> Column:
@@ -40,6 +41,19 @@ def normalize_teams(matches: DataFrame, columns: tuple[str, ...] = ("Team_1", "T
     return matches.withColumns({c: team_key(c) for c in columns})
 
 
+def to_fractions(matches: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Replace the scaled columns in place with fractions (value / 100) as DOUBLE.
+
+    Percent text is parsed by ``percent_fraction``; numeric columns (the
+    attack counts) are divided by 100.  Apply once: the result is not percent
+    text any more.
+    """
+    kinds = dict(matches.dtypes)
+    return matches.withColumns(
+        {c: scaled_fraction(c, kinds[c]) for c in (columns or SCALED_COLUMNS)}
+    )
+
+
 def with_total_sets(matches: DataFrame) -> DataFrame:
     """Add ``Total_Sets``: both set scores added, NULL if either is NULL."""
     return matches.withColumn("Total_Sets", total_sets())
