@@ -53,3 +53,12 @@ def test_job_matches_reference_sql(spark, sf, job, reference):
     got = spark_rows(job(spark, folder))
     want = duck_rows(duck_for(folder), reference)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_seed_left_join_totals(spark, sf):
+    from setpoint.plans import feed_reports
+
+    folder = sf_dir(sf)
+    got = spark_rows(feed_reports.seed_left_join_totals(spark, folder))
+    assert_same_rows(got, duck_rows(duck_for(folder), feed_reports.SEED_LEFT_JOIN_TOTALS_SQL))
