@@ -184,3 +184,38 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def percent_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per percentage column, non-NULL values and parse failures."""
     return R.percent_parse_failures(match_results(spark, data_dir))
+
+
+def percent_to_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table with the twelve scaled columns turned into fractions."""
+    return R.to_fractions(match_results(spark, data_dir))
+
+
+def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table with fractions and upper-cased team names."""
+    return R.normalize_teams(R.to_fractions(match_results(spark, data_dir)))
+
+
+def total_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table with the number of sets played in each match."""
+    return R.with_total_sets(match_results(spark, data_dir))
+
+
+def match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of match rows, repeats included."""
+    return R.match_count(match_results(spark, data_dir))
+
+
+def matches_by_total_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches per number of sets played."""
+    return R.matches_by_total_sets(match_results(spark, data_dir))
+
+
+def matches_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances per team on either side."""
+    return R.matches_per_team(match_results(spark, data_dir))
+
+
+def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, sets and points per team, without the rank."""
+    return TT.team_totals(appearances(match_results(spark, data_dir)))

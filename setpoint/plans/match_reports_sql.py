@@ -343,3 +343,43 @@ PERCENT_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND {percent_sql(c)} IS NULL) AS Failed FROM match_results"
     for c in PERCENT_COLUMNS
 )
+
+
+def _scaled(upper: bool) -> str:
+    from setpoint.schema import MATCH_FIELDS, SCALED_COLUMNS
+
+    out = []
+    for name, kind in MATCH_FIELDS:
+        if name in SCALED_COLUMNS:
+            out.append(f"{percent_sql(name)} AS {name}" if kind == "STRING" else f"CAST({name} AS DOUBLE) / 100 AS {name}")
+        elif upper and name in ("Team_1", "Team_2"):
+            out.append(f"upper({name}) AS {name}")
+        else:
+            out.append(name)
+    return ", ".join(out)
+
+
+PERCENT_TO_FRACTION_SQL = f"SELECT {_scaled(False)} FROM match_results"
+
+CLEAN_MATCHES_SQL = f"SELECT {_scaled(True)} FROM match_results"
+
+TOTAL_SETS_SQL = "SELECT *, T1_Score + T2_Score AS Total_Sets FROM match_results"
+
+MATCH_COUNT_SQL = "SELECT count(*) AS Matches FROM match_results"
+
+MATCHES_BY_TOTAL_SETS_SQL = "SELECT T1_Score + T2_Score AS Total_Sets, count(*) AS Matches FROM match_results GROUP BY 1"
+
+MATCHES_BY_TEAM_SQL = f"""
+WITH apps AS ({TEAM_APPEARANCES_SQL})
+SELECT Team, count(*) AS Matches_Played_Total FROM apps GROUP BY Team
+"""
+
+TEAM_TOTALS_SQL = f"""
+WITH apps AS ({TEAM_APPEARANCES_SQL})
+SELECT Team, count(*) AS Matches_Played_Total,
+       CAST(coalesce(sum(Sets_Won), 0) AS BIGINT) AS Sets_Won,
+       CAST(coalesce(sum(Sets_Lost), 0) AS BIGINT) AS Sets_Lost,
+       CAST(coalesce(sum(Points_Won), 0) AS BIGINT) AS Points_Won,
+       CAST(coalesce(sum(Points_Lost), 0) AS BIGINT) AS Points_Lost
+FROM apps GROUP BY Team
+"""

@@ -32,8 +32,9 @@ from setpoint.schema import MATCH_FIELDS, MATCH_HEADER
 _FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 # A field wrapped in quotes whose inner quotes are all doubled.
 _QUOTED_FIELD = r'^"(?:[^"]|"")*+"$'
-# A field without any quote character.
-_PLAIN_FIELD = r'^[^"]*+$'
+# A whole line of fields, each either fully quoted or free of quotes.
+_ANY_FIELD = r'(?:"(?:[^"]|"")*+"|[^",]*+)'
+_WELL_QUOTED_LINE = rf'^{_ANY_FIELD}(?:,{_ANY_FIELD})*+$'
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -59,33 +60,29 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
 
     line = F.col("line")
     has_quote = F.instr(line, '"') > 0
-    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-    # Most lines hold no quote at all: a plain split is exact for them, and
-    # only quoted lines pay for the quote-aware separator.
+    # Most lines hold no quote at all: a plain split is exact for them.  A
+    # quoted line must be well formed as a whole (every quote inside a fully
+    # quoted field, doubled) before the quote-aware split applies.
     raw = (
         F.when(~has_quote, F.split(line, ",", -1))
-        .when(quotes % 2 == 0, F.split(line, _FIELD_SEPARATOR, -1))
+        .when(line.rlike(_WELL_QUOTED_LINE), F.split(line, _FIELD_SEPARATOR, -1))
     )
-    parsed = joined.select("file_name", "line_no", "line", "_header_ok", has_quote.alias("_quoted"), raw.alias("_raw"))
-    # A quote may only appear in a field that is quoted as a whole.
-    bad_quoting = F.col("_quoted") & F.exists(
-        "_raw", lambda f: ~(f.rlike(_QUOTED_FIELD) | f.rlike(_PLAIN_FIELD))
-    )
-    field_count_ok = F.col("_raw").isNotNull() & (F.size("_raw") == len(MATCH_FIELDS)) & ~bad_quoting
-    values = F.when(
-        F.col("_quoted"), F.transform("_raw", lambda f: F.when(_unquote(f) != "", _unquote(f)))
-    ).otherwise(F.transform("_raw", lambda f: F.when(f != "", f)))
-    parsed = parsed.select(
-        "file_name", "line_no", "line", "_header_ok",
-        F.when(field_count_ok, values).alias("_fields"),
+    parsed = joined.select(
+        "file_name", "line_no", "line", "_header_ok", has_quote.alias("_quoted"),
+        F.when(F.size(raw) == len(MATCH_FIELDS), raw).alias("_fields"),
     )
 
+    def field(i: int) -> Column:
+        value = F.col("_fields")[i]
+        text = F.when(F.col("_quoted"), _unquote(value)).otherwise(value)
+        return F.when(text != "", text)
+
     int_checks = []
     typed = []
     for i, (name, kind) in enumerate(MATCH_FIELDS):
-        value = F.col("_fields")[i]
+        value = field(i)
         if kind == "INT":
-            as_int = F.expr(f"try_cast(_fields[{i}] AS INT)")
+            as_int = value.try_cast("int")
             int_checks.append(value.isNull() | (value.rlike(_INTEGER_TEXT) & as_int.isNotNull()))
             typed.append(as_int.alias(name))
         else:

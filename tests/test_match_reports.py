@@ -43,6 +43,13 @@ CASES = [
     (jobs.winner_flag_mismatch, sql.WINNER_FLAG_MISMATCH_SQL),
     (jobs.team_name_variants, sql.TEAM_NAME_VARIANTS_SQL),
     (jobs.percent_parse_failures, sql.PERCENT_PARSE_FAILURES_SQL),
+    (jobs.percent_to_fraction, sql.PERCENT_TO_FRACTION_SQL),
+    (jobs.clean_matches, sql.CLEAN_MATCHES_SQL),
+    (jobs.total_sets, sql.TOTAL_SETS_SQL),
+    (jobs.match_count, sql.MATCH_COUNT_SQL),
+    (jobs.matches_by_total_sets, sql.MATCHES_BY_TOTAL_SETS_SQL),
+    (jobs.matches_by_team, sql.MATCHES_BY_TEAM_SQL),
+    (jobs.team_totals, sql.TEAM_TOTALS_SQL),
 ]
 
 
