@@ -38,18 +38,28 @@ def blank_name(name: ColumnLike) -> Column:
 _PERCENT_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
+# White space trimmed around percent and date text.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def _trim_white_space(text: Column) -> Column:
+    return F.trim(text, F.lit(_WHITE_SPACE))
+
+
 def percent_fraction(value: ColumnLike) -> Column:
     """Parse percent text such as '45%', ' 45 % ', '-8%' or '52.5' into a fraction.
 
     White space around the value and one trailing '%' (with the white space
     before it) are dropped; the rest must be a plain decimal number, which is
     divided by 100.  Anything else ('n/a', '', '52,5%', '#DIV/0!') gives NULL.
-    Numeric input is divided by 100 directly.
+    Trimming uses character sets, not regular expressions; one pattern match
+    checks the number.
     """
-    text = F.regexp_replace(
-        F.regexp_replace(_col(value).cast("string"), r"^\s+|\s+$", ""), r"\s*%$", ""
-    )
-    return F.when(text.rlike(_PERCENT_NUMBER), text.cast("double") / F.lit(100.0))
+    text = _trim_white_space(_col(value).cast("string"))
+    bare = F.when(
+        text.endswith("%"), F.rtrim(F.substring(text, F.lit(1), F.length(text) - 1), F.lit(_WHITE_SPACE))
+    ).otherwise(text)
+    return F.when(bare.rlike(_PERCENT_NUMBER), bare.cast("double") / F.lit(100.0))
 
 
 def scaled_fraction(value: ColumnLike, kind: str) -> Column:
@@ -72,7 +82,7 @@ def match_date(date_text: ColumnLike) -> Column:
     impossible days such as 30.02.2023 and other forms ('TBD', 'DD/MM/YYYY')
     give NULL.
     """
-    text = F.regexp_replace(_col(date_text), r"^\s+|\s+$", "")
+    text = _trim_white_space(_col(date_text))
     iso = (
         F.when(text.rlike(_DMY),
                F.concat_ws("-", F.regexp_extract(text, _DMY, 3),

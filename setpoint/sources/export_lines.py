@@ -67,15 +67,20 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
         F.when(~has_quote, F.split(line, ",", -1))
         .when(line.rlike(_WELL_QUOTED_LINE), F.split(line, _FIELD_SEPARATOR, -1))
     )
+    fields = F.when(F.size(raw) == len(MATCH_FIELDS), raw)
+    values = F.when(
+        has_quote, F.transform(fields, lambda f: F.nullif(_unquote(f), F.lit("")))
+    ).otherwise(F.transform(fields, lambda f: F.nullif(f, F.lit(""))))
+    # The field values come out of a generator: filters on the reason or the
+    # typed columns then stop above it instead of being pushed below, which
+    # would inline the whole split into every field check they reference.
     parsed = joined.select(
-        "file_name", "line_no", "line", "_header_ok", has_quote.alias("_quoted"),
-        F.when(F.size(raw) == len(MATCH_FIELDS), raw).alias("_fields"),
+        "file_name", "line_no", "line", "_header_ok",
+        F.inline(F.array(F.struct(values.alias("_fields")))),
     )
 
     def field(i: int) -> Column:
-        value = F.col("_fields")[i]
-        text = F.when(F.col("_quoted"), _unquote(value)).otherwise(value)
-        return F.when(text != "", text)
+        return F.col("_fields")[i]
 
     int_checks = []
     typed = []
@@ -96,12 +101,7 @@ def classify_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_fields").isNull(), F.lit("fields"))
         .when(~ints_ok, F.lit("integer"))
     )
-    # The reason and typed columns are produced by a generator: a filter on the
-    # result then stays above it instead of being pushed below the projection,
-    # which would inline the whole parse into every field check it references.
-    return parsed.select(
-        "file_name", "line_no", "line", F.inline(F.array(F.struct(reason.alias("reason"), *typed)))
-    )
+    return parsed.select("file_name", "line_no", "line", reason.alias("reason"), *typed)
 
 
 def typed_match_records(lines: DataFrame) -> DataFrame:

@@ -15,9 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as a single Parquet row group is read by one task,
+    which then also runs every per-row expression after it.  Such a scan is
+    redistributed round-robin over all cores; a large input, already split
+    into at least that many partitions, is left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table, for example ``match_results``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_over_cores(spark.read.parquet(table_path(data_dir, name)))
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
