@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ def rank_by_measure(
     """
     parts = list(partition_by)
     value_key = parts + [measure]
+    # Both parts read the table; persisting it (one row per ranked key, far
+    # smaller than its input) computes the aggregate behind it only once.
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
 
     ahead = (
         table.groupBy(*value_key)
