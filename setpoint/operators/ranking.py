@@ -1,25 +1,22 @@
 """Ranks 1..n over aggregated tables without funnelling every row into one task.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves the whole table into a
-single partition.  ``rank_by_measure`` splits the rank of a row into two parts:
-
-* the number of rows with a larger measure, computed over the distinct
-  measure values only (one row per value, far fewer than rows), and
-* the row's position among rows with the same measure, computed in a window
-  partitioned by the measure, so equal-measure groups are ranked in parallel.
-
-Their sum is exactly ``row_number`` ordered by the measure descending and the
-name ascending (NULL name last).
+single partition.  ``rank_by_measure`` range-partitions the table in rank order
+instead, numbers the rows inside each partition, and adds the number of rows in
+the partitions before it.  Rows with equal measures can lie in any number of
+partitions.  The table is stored once in rank order, so every call ranks the
+data as they are at that time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from setpoint.session import stored
+
 
 def rank_by_measure(
     table: DataFrame,
@@ -34,36 +31,22 @@ def rank_by_measure(
     ``partition_by`` the ranks restart within each partition (for example per
     season).  Ties in ``name`` cannot occur when ``name`` is the table's key.
     """
-    parts = list(partition_by)
-    value_key = parts + [measure]
-    # Both parts read the table; persisting it (one row per ranked key, far
-    # smaller than its input) computes the aggregate behind it only once.
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-
-    ahead = (
-        table.groupBy(*value_key)
-        .agg(F.count(F.lit(1)).alias("_rows_at_value"))
-        .withColumn(
-            "_rows_ahead",
-            F.coalesce(
-                F.sum("_rows_at_value").over(
-                    Window.partitionBy(*parts)
-                    .orderBy(F.col(measure).desc())
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .drop("_rows_at_value")
+    parts = [F.col(c).asc_nulls_first() for c in partition_by]
+    order = [*parts, F.col(measure).desc(), F.col(name).asc_nulls_last()]
+    placed = stored(
+        table.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "ranked-table"
+    )
+    # One row per slice and group: few, whatever the size of the table.
+    before = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = placed.groupBy(*partition_by, "_slice").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(c).alias(f"_group_{c}") for c in partition_by], F.col("_slice").alias("_of_slice"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
     )
-    # Partition keys such as a NULL season must still match, hence null-safe equality.
-    keys = [f"_key{i}" for i in range(len(value_key))]
-    ahead = ahead.select(*[F.col(c).alias(k) for c, k in zip(value_key, keys)], "_rows_ahead")
-    matched = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(value_key, keys)]
-    within = Window.partitionBy(*value_key).orderBy(F.col(name).asc_nulls_last())
+    same = [F.col("_slice") == F.col("_of_slice")] + [F.col(c).eqNullSafe(F.col(f"_group_{c}")) for c in partition_by]
+    within = Window.partitionBy("_slice", *partition_by).orderBy(F.col(measure).desc(), F.col(name).asc_nulls_last())
     return (
-        table.withColumn("_position", F.row_number().over(within))
-        .join(ahead, on=matched, how="inner")
-        .withColumn(rank_col, (F.col("_rows_ahead") + F.col("_position")).cast("int"))
-        .drop("_rows_ahead", "_position", *keys)
+        placed.withColumn("_position", F.row_number().over(within))
+        .join(slices, same)
+        .withColumn(rank_col, (F.col("_rows_before") + F.col("_position")).cast("int"))
+        .select(*table.columns, rank_col)
     )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setpoint.functions import match_date, team_key
-from setpoint.operators.graph import _cut, _per_vertex, connected_groups
+from setpoint.operators.graph import connected_groups
+from setpoint.session import cut
 
 
 def rated_games(matches: DataFrame) -> DataFrame:
@@ -30,71 +31,59 @@ def _games_per_team(games: DataFrame) -> DataFrame:
     )
 
 
-def massey_ratings(matches: DataFrame, tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def massey_ratings(matches: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """Ratings r minimising the squared misses of r_home − r_away against point margins.
 
     The normal equations L r = b use the graph Laplacian L of games between
     teams (aggregated to one row per pair that met) and b, each team's summed
     margin.  They are solved by Jacobi-preconditioned conjugate gradients over
     DataFrames; the solution is then shifted so ratings sum to 0 within each
-    connected group of teams, which makes it unique.  Returns (Team, Rating, Matches).
+    connected group of teams, which makes it unique.
+
+    Exact arithmetic needs at most one step per team, so the iteration runs
+    until the residual is below ``tolerance`` relative to b and raises an error
+    if it is not after twice as many steps.  Returns (Team, Rating, Matches).
     """
-    games = rated_games(matches).where(F.col("T1_Sum").isNotNull() & F.col("T2_Sum").isNotNull()).select(
+    played = rated_games(matches).where(F.col("T1_Sum").isNotNull() & F.col("T2_Sum").isNotNull()).select(
         "home", "away", (F.col("T1_Sum") - F.col("T2_Sum")).cast("double").alias("margin")
     )
-    games = _cut(games.groupBy("home", "away").agg(F.count(F.lit(1)).alias("n"), F.sum("margin").alias("m")))
+    games = cut(played.groupBy("home", "away").agg(F.count(F.lit(1)).alias("n"), F.sum("margin").alias("m")))
     both = games.select(F.col("home").alias("i"), F.col("away").alias("j"), "n", F.col("m").alias("b")).unionByName(
         games.select(F.col("away").alias("i"), F.col("home").alias("j"), "n", (-F.col("m")).alias("b"))
     )
-    adjacency = _cut(both.groupBy("i", "j").agg(F.sum("n").cast("double").alias("n")))
-    per_team = both.groupBy(F.col("i").alias("v")).agg(
-        F.sum("n").cast("double").alias("deg"), F.sum("b").alias("rhs")
+    adjacency = cut(both.groupBy("i", "j").agg(F.sum("n").cast("double").alias("n")))
+    # Start at x = 0: residual r = b, direction p = r / deg.
+    state = cut(
+        both.groupBy(F.col("i").alias("v"))
+        .agg(F.sum("n").cast("double").alias("deg"), F.sum("b").alias("r"))
+        .select("v", "deg", F.lit(0.0).alias("x"), "r", (F.col("r") / F.col("deg")).alias("p"))
     )
-    # Start at x = 0: residual r = b, preconditioned z = r / deg, direction p = z.
-    teams = per_team.count()
-    state = _cut(per_team.select(
-        "v", "deg", F.lit(0.0).alias("x"), F.col("rhs").alias("r"),
-        (F.col("rhs") / F.col("deg")).alias("p"),
-    ))
-    rz = state.agg(F.sum(F.col("r") * F.col("r") / F.col("deg"))).first()[0] or 0.0
-    rhs_norm = state.agg(F.sum(F.col("r") * F.col("r"))).first()[0] or 0.0
-    for _ in range(max_rounds):
-        if rhs_norm == 0.0 or rz <= tolerance * tolerance * rhs_norm:
-            break
+    squares = [F.sum(F.col("r") * F.col("r") / F.col("deg")), F.sum(F.col("r") * F.col("r"))]
+    rz, norm, teams = state.agg(*squares, F.count(F.lit(1))).first()
+    goal, steps = tolerance * tolerance * (norm or 0.0), 0
+    while norm and norm > goal:
+        if steps > 2 * teams:
+            raise ArithmeticError(f"the ratings did not converge; the squared residual is {norm}")
         neighbour = (
-            adjacency.join(_per_vertex(state.select(F.col("v").alias("j"), "p"), teams), "j")
+            adjacency.join(state.select(F.col("v").alias("j"), "p"), "j")
             .groupBy(F.col("i").alias("v"))
             .agg(F.sum(F.col("n") * F.col("p")).alias("np"))
         )
-        with_ap = _cut(state.join(_per_vertex(neighbour, teams), "v", "left").withColumn(
-            "ap", F.col("deg") * F.col("p") - F.coalesce("np", F.lit(0.0))
-        ).drop("np"))
-        p_ap = with_ap.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
-        if not p_ap:
-            break
-        alpha = rz / p_ap
-        stepped = _cut(with_ap.select(
+        with_ap = cut(state.join(neighbour, "v").withColumn("ap", F.col("deg") * F.col("p") - F.col("np")).drop("np"))
+        alpha = rz / with_ap.agg(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        stepped = with_ap.select(
             "v", "deg", "p",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
-        ))
-        totals = stepped.agg(
-            F.sum(F.col("r") * F.col("r") / F.col("deg")), F.sum(F.col("r") * F.col("r"))
-        ).first()
-        rz_new, r_norm = totals[0], totals[1]
-        beta = rz_new / rz
-        rz = rz_new
-        state = stepped.select(
-            "v", "deg", "x", "r", (F.col("r") / F.col("deg") + F.lit(beta) * F.col("p")).alias("p")
         )
-        if r_norm <= tolerance * tolerance * rhs_norm:
-            break
+        rz_before = rz
+        rz, norm = stepped.agg(*squares).first()
+        state = stepped.withColumn("p", F.col("r") / F.col("deg") + F.lit(rz / rz_before) * F.col("p"))
+        steps += 1
     groups = connected_groups(games.select(F.col("home").alias("a"), F.col("away").alias("b")))
-    solved = state.join(groups, state["v"] == groups["Team"]).select("Team", "Group_Team", "x")
+    solved = state.join(groups, state["v"] == groups["Team"]).select("Team", "Group_Team", "x", F.col("deg").cast("bigint").alias("Matches"))
     means = solved.groupBy("Group_Team").agg(F.avg("x").alias("mean_x"))
-    rated = solved.join(means, "Group_Team").select("Team", (F.col("x") - F.col("mean_x")).alias("Rating"))
-    return rated.join(_games_per_team(rated_games(matches).where(
-        F.col("T1_Sum").isNotNull() & F.col("T2_Sum").isNotNull())), "Team")
+    return solved.join(means, "Group_Team").select("Team", (F.col("x") - F.col("mean_x")).alias("Rating"), "Matches")
 
 
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
@@ -137,7 +126,7 @@ def elo_ratings(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     games = games.select(
         "home", "away", "day", F.when(F.col("Winner") == home_flag, 1).otherwise(0).alias("home_won")
     )
-    counted = _cut(games.groupBy("home", "away", "day", "home_won").agg(F.count(F.lit(1)).alias("n")))
+    counted = cut(games.groupBy("home", "away", "day", "home_won").agg(F.count(F.lit(1)).alias("n")))
     groups = connected_groups(counted.select(F.col("home").alias("a"), F.col("away").alias("b")))
     grouped = counted.join(groups.select(F.col("Team").alias("home"), "Group_Team"), "home")
     rated = grouped.groupBy("Group_Team").applyInPandas(

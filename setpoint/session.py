@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # partition counts from run-time sizes and splits skewed partitions.
@@ -35,6 +35,10 @@ def build_session(master: str | None = None, app_name: str = "setpoint",
     return builder.getOrCreate()
 
 
+# The folder a local session without a checkpoint setting was given, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -42,17 +46,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder; a cluster session without one is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(context.applicationId)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="setpoint-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    context.setCheckpointDir(root)
+    _LOCAL_ROOTS[context.applicationId] = root
     return root
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/setpoint/{purpose}-{uuid.uuid4().hex}"
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate result in the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a large intermediate result as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs no recomputation.
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,18 +11,19 @@ from pyspark.sql.types import StructType
 
 from setpoint.schema import MATCH_SCHEMA
 
-_KEEP_WHITE_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# White space is kept, and a quote inside a quoted field is doubled.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def read_matches(spark: SparkSession, path: str, infer: bool = False, **options: str) -> DataFrame:
-    """Read match CSV files with a header row.
+    """Read the match CSV files with a header row in a folder and its subfolders.
 
     By default the declared 44-column schema is applied and each file's header
     is checked against it (a reordered header fails instead of swapping
     columns).  With ``infer`` the column types are inferred from the values,
     at the cost of an extra pass over the files.
     """
-    reader = spark.read.option("header", "true").options(**_KEEP_WHITE_SPACE).options(**options)
+    reader = spark.read.options(header="true", recursiveFileLookup="true", **CSV_OPTIONS).options(**options)
     if infer:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(MATCH_SCHEMA).option("enforceSchema", "false").csv(path)
@@ -34,12 +35,12 @@ def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     ``mode='errorifexists'`` fails without writing when the folder exists;
     ``mode='overwrite'`` replaces it.
     """
-    df.write.mode(mode).options(**_KEEP_WHITE_SPACE).option("header", "true").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("header", "true").csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a CSV report folder written by ``write_report``."""
     return (
-        spark.read.option("header", "true").options(**_KEEP_WHITE_SPACE)
+        spark.read.option("header", "true").options(**CSV_OPTIONS)
         .schema(schema).csv(path)
     )
