@@ -7,10 +7,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from setpoint.llm.text_batches import map_texts
 from setpoint.session import stored
 
 WINDOW = 13
@@ -58,27 +60,23 @@ def index_postings(docs: DataFrame, terms: DataFrame, adjacent: bool = True) ->
     shortest = terms.groupBy("term").agg(F.min("window" if adjacent else F.lit(1)).alias("n")).collect()
     vocabulary = docs.sparkSession.sparkContext.broadcast({row["term"].encode(): row["n"] for row in shortest})
 
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        needed_by = vocabulary.value.get
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                words = words_of(text)
-                needed = np.array([needed_by(word, 0) for word in words], np.int64)
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], needed > 0, [0]])))
-                lengths = edges[1::2] - edges[::2]
-                kept = []
-                for start, length in zip(edges[::2], lengths) if len(lengths) and lengths.max() >= needed[needed > 0].min() else ():
-                    kept += (start + np.flatnonzero(needed[start:start + length] <= length)).tolist()
-                page = xxhash.xxh3_128_digest((text or "").encode("utf-8", "replace"))
-                rows.append((page, len(words), [words[i].decode("utf-8", "replace") for i in kept], kept))
-            found = pd.DataFrame(rows, columns=["page", "n_words", "terms", "positions"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
-
+    def index(texts: list[str | None]) -> dict[str, pa.Array]:
+        needed_by, rows = vocabulary.value.get, []
+        for text in texts:
+            words = words_of(text)
+            needed = np.array([needed_by(word, 0) for word in words], np.int64)
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], needed > 0, [0]])))
+            runs = np.repeat(edges[1::2] - edges[::2], edges[1::2] - edges[::2])
+            known = np.flatnonzero(needed)
+            kept = known[needed[known] <= runs].tolist()
+            page = xxhash.xxh3_128_digest((text or "").encode("utf-8", "replace"))
+            rows.append((page, len(words), [words[i].decode("utf-8", "replace") for i in kept], kept))
+        types = {"page": pa.binary(), "n_words": pa.int64(), "terms": pa.list_(pa.string()), "positions": pa.list_(pa.int32())}
+        return {name: pa.array(column, kind) for (name, kind), column in zip(types.items(), zip(*rows))}
+
+    documents = docs.select(F.col("doc_id").cast("long"), "text")
     return stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-            index, "doc_id long, page binary, n_words long, terms array<string>, positions array<int>"
-        ),
+        map_texts(documents, lambda: index, "page binary, n_words long, terms array<string>, positions array<int>"),
         "positional-index",
     )
 

@@ -7,6 +7,7 @@ documents of one kind.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpoint.llm.text_batches import map_texts
 from setpoint.llm.tokenizing import WORD_TOKENIZER, load_encoder, tokenizer_path
 from setpoint.session import stored
 
@@ -47,27 +49,25 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return keys.astype(np.int64)
 
 
+@cache
 def _projection() -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every 16-bit remainder of a token id, and the fixed random directions of the buckets."""
     draw = np.random.default_rng(20_48)
     return draw.integers(0, BUCKETS, 1 << 16), draw.standard_normal((BUCKETS, DIMENSIONS))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: str) -> Iterator[pa.RecordBatch]:
-    encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4")
-    buckets, directions = _projection()
-    for batch in batches:
-        ids = [np.append(np.frombuffer(x, "<u4"), end) for x in encoder.encode(batch.column("_text").to_pylist())]
-        vectors = np.array([np.bincount(buckets[x & 0xFFFF], minlength=BUCKETS) for x in ids], float).reshape(-1, BUCKETS)
-        vectors = np.sqrt(vectors)
-        spots = vectors @ directions / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-        cells = np.clip((spots + 4) / 8, 0, 1) * ((1 << BITS) - 1)
-        yield pa.record_batch({
-            "doc_id": batch.column("_id"),
-            "curve_key": pa.array(hilbert_keys(cells.astype(np.uint64)), pa.int64()),
-            "doc_tokens": pa.array([len(x) for x in ids], pa.int64()),
-            "ids": pa.array([x.astype(width).tobytes() for x in ids], pa.binary()),
-        })
+def _encode(texts: list[str], encoder, end_id: int, width: str) -> dict[str, pa.Array]:
+    """The place on the curve, the number of tokens and the tokens of each text."""
+    end, (buckets, directions) = np.array([end_id], "<u4"), _projection()
+    ids = [np.append(np.frombuffer(x, "<u4"), end) for x in encoder.encode(texts)]
+    vectors = np.sqrt([np.bincount(buckets[x & 0xFFFF], minlength=BUCKETS) for x in ids])
+    spots = vectors @ directions / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells = np.clip((spots + 4) / 8, 0, 1) * ((1 << BITS) - 1)
+    return {
+        "curve_key": pa.array(hilbert_keys(cells.astype(np.uint64)), pa.int64()),
+        "doc_tokens": pa.array([len(x) for x in ids], pa.int64()),
+        "ids": pa.array([x.astype(width).tobytes() for x in ids], pa.binary()),
+    }
 
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -145,9 +145,10 @@ def pack_documents(
     from tokenizers import Tokenizer
 
     width = "<u2" if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 > end_id else "<u4"
-    encoded = docs.select(F.col(doc_id).cast("long").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text")).mapInArrow(
-        lambda batches: _encode(batches, tokenizer, end_id, width),
-        "doc_id long, curve_key long, doc_tokens long, ids binary",
+    encoded = map_texts(
+        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")),
+        lambda: partial(_encode, encoder=load_encoder(tokenizer), end_id=end_id, width=width),
+        "curve_key long, doc_tokens long, ids binary",
     )
     # Stored, because range partitioning reads its input twice.
     placed = stored(encoded, "encoded-documents").withColumn("_spread", F.xxhash64("doc_id"))

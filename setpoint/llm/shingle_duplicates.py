@@ -7,15 +7,16 @@ T-occurrence search over the inverted lists of their shingles decides.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpoint.llm.text_batches import map_texts
 from setpoint.operators.graph import connected_components
 from setpoint.session import stored
 
@@ -64,15 +65,19 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _mix(keys).view(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            shingles = shingle_set(text)
-            node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
-            rows.append((len(shingles), node, band_keys(shingles) if len(shingles) else []))
-        found = pd.DataFrame(rows, columns=["n_shingles", "node", "keys"]).astype({"node": "Int64"})
-        yield pd.concat([batch[["doc_id", "digest"]].reset_index(drop=True), found], axis=1)
+def _signatures(texts: list[str | None]) -> dict[str, pa.Array]:
+    """The size of each text's shingle set, a digest of the set (NULL if it is empty) and its band keys."""
+    sets = [shingle_set(text) for text in texts]
+    nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+    return {
+        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+        "node": pa.array(nodes, pa.int64()),
+        "keys": pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+    }
+
+
+def _packed_sets(texts: list[str | None]) -> dict[str, pa.Array]:
+    return {"shingles": pa.array([shingle_set(text).tobytes() for text in texts], pa.binary())}
 
 
 class InvertedLists:
@@ -148,7 +153,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, digest (of the text), n_shingles, component (NULL without shingles) and component_id per document."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
     signed = stored(
-        texts.mapInPandas(_signatures, "doc_id long, digest long, n_shingles long, node long, keys array<long>"),
+        map_texts(texts, lambda: _signatures, "n_shingles long, node long, keys array<long>"),
         "shingle-signatures",
     )
     known = signed.where(F.col("node").isNotNull())
@@ -158,12 +163,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     wanted = known.join(cells.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("digest").alias("digest"))
     wanted = stored(wanted, "shingle-candidates")
-    shingles = F.pandas_udf(lambda column: column.map(lambda text: shingle_set(text).tobytes()), "binary")
-    sets = stored(
-        texts.select("digest", "text").join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
-        .select("node", shingles("text").alias("shingles")),
-        "shingle-sets",
-    )
+    wanted_texts = texts.select("digest", "text").join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
+    sets = stored(map_texts(wanted_texts, lambda: _packed_sets, "shingles binary"), "shingle-sets")
     ends = F.explode(F.array("first", "last"))
     led = cells.select(F.col("node").alias("a"), ends.alias("b")).where("a != b").distinct()
     links = stored(_verified(led, sets), "shingle-links")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from setpoint.llm.text_batches import map_texts
 from setpoint.llm.tokenizing import WORD_TOKENIZER, SpacedWordEncoder, load_encoder, tokenizer_digest, tokenizer_path
 from setpoint.session import stored, work_folder
 
@@ -36,22 +35,17 @@ def add_token_counts(docs: DataFrame, tokenizer: str, cache: str, text: str = "t
     def known_counts() -> DataFrame:
         return spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count():
         encoder = load_encoder(tokenizer)
-        for batch in batches:
-            counts = [len(ids) // 4 for ids in encoder.encode(batch.column("_text").to_pylist())]
-            yield pa.record_batch(
-                {"tokenizer": pa.array([version] * len(counts), pa.string()), "content": batch.column("_content"),
-                 "n_tokens": pa.array(counts, pa.int64())}
-            )
+        return lambda texts: {"n_tokens": pa.array([len(ids) // 4 for ids in encoder.encode(texts)], pa.int64())}
 
     # Appending no rows makes the folder where there is none yet.
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     missing = (
-        docs.select(digest.alias("_content"), whole.alias("_text")).dropDuplicates(["_content"])
-        .join(known_counts().select(F.col("content").alias("_content")), "_content", "left_anti")
+        docs.select(F.lit(version).alias("tokenizer"), digest.alias("content"), whole.alias("text")).dropDuplicates(["content"])
+        .join(known_counts().select("content"), "content", "left_anti").select("tokenizer", "content", "text")
     )
-    missing.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    map_texts(missing, count, "n_tokens long").write.mode("append").parquet(cache)
     # Two runs at once may both have stored a count.  The result is stored, so that its size
     # is known to the join and the copies of one text can be split over tasks.
     counts = stored(known_counts().groupBy(F.col("content").alias("_content")).agg(F.min("n_tokens").alias("n_tokens")), "token-counts")

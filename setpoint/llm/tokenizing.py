@@ -48,7 +48,7 @@ class SpacedWordEncoder:
     is emptied when it holds ``limit`` chunks.
     """
 
-    def __init__(self, encode_batch, encode_plain_word, limit: int = 1_000_000) -> None:
+    def __init__(self, encode_batch, encode_plain_word, limit: int = 500_000) -> None:
         self._encode_batch = encode_batch
         self._encode_plain_word = encode_plain_word
         self._limit = limit
@@ -106,16 +106,13 @@ def _ignores_white_space(spec: dict) -> bool:
 
 
 @cache
-def load_encoder(path: str) -> WholeTextEncoder | SpacedWordEncoder:
-    """The encoder of a tokenizer file, without begin, end or other added tokens.
-
-    Strings that name special tokens are handled inside texts as the library does by default.
-    """
+def _library_calls(path: str) -> tuple:
+    """How to encode a batch of texts and, where chunks can be encoded apart, a plain lower-case word."""
     if path.endswith(".model"):
         import sentencepiece
 
         pieces = sentencepiece.SentencePieceProcessor(model_file=path)
-        return WholeTextEncoder(lambda texts: pieces.encode(texts, num_threads=1))
+        return lambda texts: pieces.encode(texts, num_threads=1), None
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -128,7 +125,15 @@ def load_encoder(path: str) -> WholeTextEncoder | SpacedWordEncoder:
 
     with open(path, encoding="utf-8") as file:
         spaced = _ignores_white_space(json.load(file))
-    if not spaced:
-        return WholeTextEncoder(encode_batch)
     model = tokenizer.model
-    return SpacedWordEncoder(encode_batch, lambda word: [token.id for token in model.tokenize(word)])
+    return encode_batch, (lambda word: [token.id for token in model.tokenize(word)]) if spaced else None
+
+
+def load_encoder(path: str) -> WholeTextEncoder | SpacedWordEncoder:
+    """A new encoder of a tokenizer file, without begin, end or other added tokens.
+
+    Strings that name special tokens are handled inside texts as the library does
+    by default.  What an encoder remembers goes with it; the file is read once.
+    """
+    encode_batch, encode_plain_word = _library_calls(path)
+    return SpacedWordEncoder(encode_batch, encode_plain_word) if encode_plain_word else WholeTextEncoder(encode_batch)

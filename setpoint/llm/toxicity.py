@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpoint.llm.labelled_documents import fold, labelled_sample
+from setpoint.llm.text_batches import map_texts
 from setpoint.session import cut
 
 THRESHOLD = 0.7
@@ -103,15 +103,16 @@ def text_features(text: str, automaton) -> list[float]:
 
 def add_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """Replace the column text (NULL counts as empty) by the columns of FEATURES and a vector of them."""
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compute():
         automaton = _automaton(lexicon)
-        for batch in batches:
-            values = [text_features(text or "", automaton) for text in batch.pop("text")]
-            batch[FEATURES] = np.array(values, float).reshape(-1, len(FEATURES))
-            yield batch
 
-    others = [f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema if field.name != "text"]
-    built = docs.mapInPandas(build, ", ".join(others + [f"{name} double" for name in FEATURES]))
+        def build(texts: list[str | None]) -> dict[str, pa.Array]:
+            values = np.array([text_features(text or "", automaton) for text in texts], float)
+            return {name: pa.array(column) for name, column in zip(FEATURES, values.reshape(-1, len(FEATURES)).T)}
+
+        return build
+
+    built = map_texts(docs, compute, ", ".join(f"{name} double" for name in FEATURES))
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(built)
 
 
