@@ -16,13 +16,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEEDS = [17, 31, 47, 61, 79, 97, 113, 131, 149, 163]
-
 
 def count_min_sketch(keys: DataFrame, key: str, width: int, depth: int) -> DataFrame:
     """The sketch as rows (row, bucket, count): ``depth`` hashed counts of ``key``."""
     cells = F.array(*[
-        F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(_SEEDS[i])), F.lit(width)).alias("bucket"))
+        F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(width)).alias("bucket"))
         for i in range(depth)
     ])
     return (
@@ -34,7 +32,7 @@ def count_min_sketch(keys: DataFrame, key: str, width: int, depth: int) -> DataF
 
 def sketch_size(epsilon: float, delta: float) -> tuple[int, int]:
     """Width and depth giving an overcount of at most ``epsilon × N`` with probability ``1 - delta``."""
-    depth = min(len(_SEEDS), max(1, math.ceil(math.log(1.0 / delta))))
+    depth = max(1, math.ceil(math.log(1.0 / delta)))
     return math.ceil(math.e / epsilon), depth
 
 
@@ -50,7 +48,7 @@ def count_min_estimates(keys: DataFrame, key: str, epsilon: float = 0.001, delta
     lookups = distinct_keys.select(
         key,
         F.inline(F.array(*[
-            F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(_SEEDS[i])), F.lit(width)).alias("bucket"))
+            F.struct(F.lit(i).alias("row"), F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(width)).alias("bucket"))
             for i in range(depth)
         ])),
     )

@@ -34,9 +34,9 @@ def _append(spark, feed_path, work, name, build) -> DataFrame:
 
 
 def stream_match_count(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
-    """Number of result rows received."""
+    """Number of result rows received; 0 for an empty feed."""
     out = _update(spark, feed_path, work, "stream_match_count", S.match_count_updates, [])
-    return out.select(F.col("Matches").cast("bigint").alias("Matches"))
+    return out.agg(F.coalesce(F.max("Matches"), F.lit(0)).cast("bigint").alias("Matches"))
 
 
 def stream_matches_by_total_sets(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:

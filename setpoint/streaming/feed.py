@@ -35,6 +35,7 @@ FEED_CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
@@ -87,14 +88,11 @@ def latest_rows(spark: SparkSession, log: str, key: Sequence[str], columns: Sequ
 
 def run_update_job(spark: SparkSession, updates: DataFrame, key: Sequence[str], log: str, checkpoint: str) -> DataFrame:
     """Drain the stream through the update log and return the final value of every key."""
+    # An empty first batch makes the log folder, which a feed without files would leave missing.
+    spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{log}/batch_id=-1")
     query = write_update_log(updates, log, checkpoint)
     query.awaitTermination()
-    columns = updates.columns
-    try:
-        return latest_rows(spark, log, key, columns)
-    except Exception:
-        # Nothing was ever received: the log folder does not exist.
-        return spark.createDataFrame([], updates.schema)
+    return latest_rows(spark, log, key, updates.columns)
 
 
 def run_append_job(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: str) -> DataFrame:
