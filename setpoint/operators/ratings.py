@@ -5,7 +5,9 @@ Both start from the matches between two distinct named teams.
 
 from __future__ import annotations
 
-import numpy as np
+from collections import defaultdict
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,36 +91,47 @@ def massey_ratings(matches: DataFrame, tolerance: float = 1e-12) -> DataFrame:
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
 
 
-def _elo_group(games: pd.DataFrame) -> pd.DataFrame:
-    """Elo over one connected group of teams, day by day (pandas, one group per task)."""
-    teams = pd.Index(pd.unique(pd.concat([games["home"], games["away"]], ignore_index=True)))
-    rating = np.full(len(teams), ELO_START)
-    games = games.sort_values("day", kind="stable")
-    home_idx = teams.get_indexer(games["home"])
-    away_idx = teams.get_indexer(games["away"])
-    result = games["home_won"].to_numpy(dtype=float)
-    count = games["n"].to_numpy(dtype=float)
-    days = games["day"].to_numpy()
-    bounds = np.flatnonzero(np.r_[True, days[1:] != days[:-1], True])
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        h, a = home_idx[start:end], away_idx[start:end]
-        expected = 1.0 / (1.0 + 10.0 ** ((rating[a] - rating[h]) / ELO_SCALE))
-        change = ELO_K * (result[start:end] - expected) * count[start:end]
-        delta = np.zeros_like(rating)
-        np.add.at(delta, h, change)
-        np.add.at(delta, a, -change)
-        rating = rating + delta
-    return pd.DataFrame({"Team": teams.astype(object), "Rating": rating})
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Elo over games sorted by group of teams and day.
+
+    Holds the ratings of one group and the changes of one day, never the games of either.
+    """
+    current, rating, change = (None, None), defaultdict(lambda: ELO_START), defaultdict(float)
+
+    def close_day() -> None:
+        for team, gain in change.items():
+            rating[team] += gain
+        change.clear()
+
+    def close_group() -> pd.DataFrame:
+        ratings = pd.DataFrame({"Team": list(rating), "Rating": list(rating.values())})
+        rating.clear()
+        return ratings
+
+    for batch in batches:
+        for group, day, home, away, home_won, n in batch.itertuples(index=False, name=None):
+            if (group, day) != current:
+                close_day()
+                if group != current[0] and rating:
+                    yield close_group()
+                current = (group, day)
+            expected = 1.0 / (1.0 + 10.0 ** ((rating[away] - rating[home]) / ELO_SCALE))
+            gain = ELO_K * (home_won - expected) * n
+            change[home] += gain
+            change[away] -= gain
+    close_day()
+    if rating:
+        yield close_group()
 
 
 def elo_ratings(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     """Elo rating of every team after all dated matches, processed day by day.
 
-    Matches of one day all use the ratings at the start of that day.  The
-    day order makes Elo sequential within a connected group of teams, so
-    games are first counted per (group, day, home, away, result) in Spark and
-    each group is then replayed by day in one pandas task; groups run in
-    parallel.  Returns (Team, Rating, Matches).
+    Matches of one day all use the ratings at the start of that day.  Every
+    rating depends on the day before, so the games of a connected group of
+    teams are read in day order by one task, which keeps no more than the
+    group's ratings; Spark sorts the games, on disk where needed, and groups
+    run in parallel.  Returns (Team, Rating, Matches).
     """
     games = rated_games(matches).where(F.col("Winner").isNotNull()).withColumn("day", match_date("Date")).where(
         F.col("day").isNotNull()
@@ -128,8 +141,9 @@ def elo_ratings(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     )
     counted = cut(games.groupBy("home", "away", "day", "home_won").agg(F.count(F.lit(1)).alias("n")))
     groups = connected_groups(counted.select(F.col("home").alias("a"), F.col("away").alias("b")))
-    grouped = counted.join(groups.select(F.col("Team").alias("home"), "Group_Team"), "home")
-    rated = grouped.groupBy("Group_Team").applyInPandas(
-        _elo_group, schema="Team string, Rating double"
+    ordered = (
+        counted.join(groups.select(F.col("Team").alias("home"), "Group_Team"), "home")
+        .select("Group_Team", F.unix_date("day").alias("day"), "home", "away", "home_won", "n")
+        .repartition("Group_Team").sortWithinPartitions("Group_Team", "day")
     )
-    return rated.join(_games_per_team(games), "Team")
+    return ordered.mapInPandas(_replay, "Team string, Rating double").join(_games_per_team(games), "Team")

@@ -3,7 +3,9 @@
 Each job reads the export lines, keeps the valid typed records (whole files
 with a wrong header and malformed lines go to the quarantine), then cleans,
 aggregates and, for the export jobs, writes a CSV folder under the session's
-shared work folder and returns the written report read back.
+shared work folder and returns the written report read back.  The export jobs
+also take ``records`` from elsewhere, such as ``csv_match_records`` of a folder
+of export files.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from setpoint.operators import team_tables as TT
 from setpoint.schema import MATCH_COLUMNS
 from setpoint.session import work_folder
 from setpoint.sources.csv_files import read_report, write_report
-from setpoint.sources.export_lines import quarantined_lines, typed_match_records
+from setpoint.sources.export_lines import quarantined_lines, read_export_lines, typed_match_records
 from setpoint.sources.tables import match_files
 
 
@@ -54,34 +56,35 @@ def total_sets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.with_total_sets(clean_match_report(spark, data_dir))
 
 
-def _export(spark: SparkSession, report: DataFrame, purpose: str, mode: str) -> DataFrame:
-    target = work_folder(spark, purpose)
+def csv_match_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid typed records of the CSV export files in a folder and its subfolders."""
+    return typed_match_records(read_export_lines(spark, folder)).select(*MATCH_COLUMNS)
+
+
+def _export(spark: SparkSession, report: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     write_report(report, target, mode=mode)
     return read_report(spark, target, report.schema)
 
 
-def sets_distribution_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sets_distribution_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Matches per number of sets, written to a new CSV folder (fails if it exists)."""
-    report = R.matches_by_total_sets(match_records(spark, data_dir))
-    if target:
-        write_report(report, target)
-        return read_report(spark, target, report.schema)
-    return _export(spark, report, "sets_distribution", "errorifexists")
+    report = R.matches_by_total_sets(records or match_records(spark, data_dir))
+    return _export(spark, report, target or work_folder(spark, "sets_distribution"))
 
 
-def team_matches_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def team_matches_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """Matches per team on either side, written to a new CSV folder (fails if it exists)."""
-    report = R.matches_per_team(match_records(spark, data_dir))
-    if target:
-        write_report(report, target)
-        return read_report(spark, target, report.schema)
-    return _export(spark, report, "team_matches", "errorifexists")
+    report = R.matches_per_team(records or match_records(spark, data_dir))
+    return _export(spark, report, target or work_folder(spark, "team_matches"))
 
 
-def league_table_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def league_table_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
     """The ranked league table from the export files, written as CSV, replacing the folder."""
-    report = TT.league_table(match_records(spark, data_dir))
-    if target:
-        write_report(report, target, mode="overwrite")
-        return read_report(spark, target, report.schema)
-    return _export(spark, report, "league_table", "overwrite")
+    report = TT.league_table(records or match_records(spark, data_dir))
+    return _export(spark, report, target or work_folder(spark, "league_table"), "overwrite")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from setpoint.session import work_folder
 from setpoint.sources.csv_files import read_report, write_report
@@ -58,14 +59,18 @@ def stream_feed_dedup(spark: SparkSession, feed_path: str, work: str | None = No
 
 
 def stream_hourly_arrivals(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
-    """Files and result rows received per UTC hour."""
-    per_file = _update(spark, feed_path, work, "stream_hourly", S.hourly_file_updates, ["Window_Start", "file_name"])
-    return S.hourly_arrivals(per_file)
+    """Files and result rows received per UTC hour: the closed hours emitted so far and the hour still open."""
+    folder = _work(spark, work, "stream_hourly")
+    closed = _append(spark, feed_path, folder, "stream_hourly", S.closed_hour_files)
+    if closed.isEmpty() and S.read_feed_files(spark, feed_path).isEmpty():
+        return S.hourly_arrivals(closed)
+    return S.hourly_arrivals(closed.union(S.open_hour_files(spark, f"{folder}/checkpoint")))
 
 
 def stream_daily_results_watermarked(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
-    """Received matches per match date, dropping results more than two weeks late."""
-    out = _update(spark, feed_path, work, "stream_daily", S.daily_result_updates, ["Match_Date"])
+    """Received matches per match date, dropping results that arrive more than two weeks after the match."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    out = _update(spark, feed_path, work, "stream_daily", lambda feed: S.daily_result_updates(feed, tz), ["Match_Date"])
     return out.withColumn("Matches", F.col("Matches").cast("bigint"))
 
 
@@ -98,11 +103,22 @@ def stream_batch_join(spark: SparkSession, feed_path: str, seed: DataFrame, work
     return spark.read.parquet(f"{folder}/out").withColumnRenamed("batch_id", "Batch_Id")
 
 
+def start_team_totals(spark: SparkSession, feed_path: str, work: str) -> StreamingQuery:
+    """Keep team totals up to date as files arrive, until the returned query is stopped.
+
+    ``team_stats_stream_snapshot`` with the same work folder then goes on from there.
+    """
+    updates = S.team_total_updates(S.read_feed_stream(spark, feed_path))
+    return S.write_update_log(updates, f"{work}/log", f"{work}/checkpoint", trigger_once=False)
+
+
 def team_stats_stream_snapshot(
     spark: SparkSession, feed_path: str, seed: DataFrame, work: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Keep team totals from the feed under a checkpoint, then save seed plus totals, ranked.
 
+    ``seed`` is a saved team table, such as an earlier snapshot read by ``read_team_table``.
+
     The snapshot goes to ``target`` (or a new folder in the work folder) and
     fails if that folder exists; the saved snapshot is returned.
     """

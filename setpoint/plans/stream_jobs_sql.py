@@ -42,6 +42,11 @@ SELECT date_trunc('hour', received_at) AS Window_Start, count(DISTINCT file_name
 FROM match_feed GROUP BY 1
 """
 
+STREAM_DAILY_RESULTS_SQL = f"""
+SELECT {match_date_sql()} AS Match_Date, count(*) AS Matches
+FROM match_feed WHERE CAST(received_at AS DATE) - {match_date_sql()} <= 14 GROUP BY 1
+"""
+
 STREAM_LATE_RESULTS_SQL = f"""
 SELECT * FROM (
   SELECT *, CAST(CAST(received_at AS DATE) - {match_date_sql()} AS INTEGER) AS Days_Late FROM match_feed

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from setpoint.schema import MATCH_SCHEMA
+from setpoint.schema import MATCH_SCHEMA, TEAM_STATS_SCHEMA
 
 # White space is kept, and a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
@@ -44,3 +44,8 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         spark.read.option("header", "true").options(**CSV_OPTIONS)
         .schema(schema).csv(path)
     )
+
+
+def read_team_table(spark: SparkSession, path: str) -> DataFrame:
+    """A team table saved as a CSV report, to start the running team statistics from."""
+    return read_report(spark, path, TEAM_STATS_SCHEMA)

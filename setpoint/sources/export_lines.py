@@ -23,7 +23,7 @@ time when the number of files is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setpoint.schema import MATCH_FIELDS, MATCH_HEADER
@@ -125,14 +125,16 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV export files under ``path`` as (file_name, line_no, line).
 
-    Each file is read whole into one row and split into numbered lines, so a
-    single export file must fit in a task's memory; export files are one
-    season part each and stay small however many there are.
+    Large files are read in blocks by several tasks.  A line's number is its
+    place in its block plus the lines of the blocks before it.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-    numbered = files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), r"\r?\n", -1)).alias("_pos", "line"),
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1
+    return lines.join(blocks.select("file_name", "_block", shift.alias("_shift")), ["file_name", "_block"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
     )
-    # A final line terminator leaves an empty last line, which readers ignore.
-    return numbered.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

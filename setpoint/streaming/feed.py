@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setpoint.functions import match_date, total_sets, utc_date
@@ -52,6 +52,11 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.csv(path)
 
 
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files now in the feed folder as a plain DataFrame."""
+    return spark.read.schema(FEED_SCHEMA).options(**FEED_CSV_OPTIONS).option("recursiveFileLookup", "true").csv(path)
+
+
 def _feed_appearances(feed: DataFrame, measures: bool = True) -> DataFrame:
     return appearances(feed, home_team="HomeTeam", away_team="AwayTeam", measures=measures)
 
@@ -158,16 +163,27 @@ def feed_dedup_updates(feed: DataFrame) -> DataFrame:
     )
 
 
-def hourly_file_updates(feed: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """Rows received per (hour, file); the watermark lets Spark drop state of closed hours."""
+def closed_hour_files(feed: DataFrame) -> DataFrame:
+    """Rows received per (hour, file), for an append-only sink.
+
+    Files arrive in the order of received_at, so the first row of a later hour
+    closes an hour: its files are then emitted once and leave the state.
+    """
     return (
-        feed.withWatermark("received_at", watermark)
+        feed.withWatermark("received_at", "0 seconds")
         .groupBy(F.window("received_at", "1 hour").alias("w"), "file_name")
         .agg(F.count(F.lit(1)).alias("Rows"))
         .select(F.col("w.start").alias("Window_Start"), "file_name", "Rows")
     )
 
 
+def open_hour_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rows of ``closed_hour_files`` still to come, as the checkpoint of a stopped stream holds them."""
+    state = spark.read.format("statestore").load(checkpoint)
+    hour = F.col("w.start").alias("Window_Start")
+    return state.select("key.*", "value.*").toDF("w", "file_name", "Rows").select(hour, "file_name", "Rows")
+
+
 def hourly_arrivals(per_file: DataFrame) -> DataFrame:
     """Files and rows per hour from the per-(hour, file) counts."""
     return per_file.groupBy("Window_Start").agg(
@@ -175,17 +191,21 @@ def hourly_arrivals(per_file: DataFrame) -> DataFrame:
     )
 
 
-def daily_result_updates(feed: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Running matches per match date; results arriving later than ``lateness`` behind
-    the latest match date seen are dropped by the watermark."""
-    dated = feed.withColumn("_match_ts", match_date("Date").cast("timestamp")).where(
-        F.col("_match_ts").isNotNull()
-    )
+def days_late(session_time_zone: str) -> Column:
+    """Days from the match to the UTC day on which its result arrived; NULL without a match date."""
+    return F.datediff(utc_date("received_at", session_time_zone), match_date("Date"))
+
+
+def daily_result_updates(feed: DataFrame, session_time_zone: str, days: int = 14) -> DataFrame:
+    """Running matches per match date, without results that arrive more than ``days`` days after the match.
+
+    Lateness is a property of the row, so the counts do not depend on how the
+    files fall into micro-batches.  The state is one row per match date.
+    """
     return (
-        dated.withWatermark("_match_ts", lateness)
-        .groupBy(F.window("_match_ts", "1 day").alias("w"))
+        feed.where(days_late(session_time_zone) <= days)
+        .groupBy(match_date("Date").alias("Match_Date"))
         .agg(F.count(F.lit(1)).alias("Matches"))
-        .select(F.to_date(F.col("w.start")).alias("Match_Date"), "Matches")
     )
 
 
@@ -201,8 +221,7 @@ def team_names(feed: DataFrame) -> DataFrame:
 
 def late_results(feed: DataFrame, session_time_zone: str, days: int = 7) -> DataFrame:
     """Feed rows whose match date is more than ``days`` days before their UTC arrival day."""
-    late_by = F.datediff(utc_date("received_at", session_time_zone), match_date("Date"))
-    return feed.select(*FEED_COLUMNS, late_by.cast("int").alias("Days_Late")).where(F.col("Days_Late") > days)
+    return feed.select(*FEED_COLUMNS, days_late(session_time_zone).cast("int").alias("Days_Late")).where(F.col("Days_Late") > days)
 
 
 def quarantined_results(feed: DataFrame) -> DataFrame:
