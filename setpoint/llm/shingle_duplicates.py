@@ -7,7 +7,7 @@ T-occurrence search over the inverted lists of their shingles decides.
 from __future__ import annotations
 
 import heapq
-from itertools import groupby
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,10 @@ from setpoint.session import stored
 SHINGLE_WORDS = 5
 PERCENT = 75
 # Two documents at 75 % meet in a band with probability 0.75**4, so 64 bands miss a pair in 4e10.
-BANDS, ROWS = 64, 4
+# They share 20 bands on average, and fewer than SHARED_BANDS once in 8e7.
+BANDS, ROWS, SHARED_BANDS = 64, 4, 3
 BLOCKS, BLOCK_QUERIES = 256, 2000
+PROBES_AT_ONCE = 1_000_000
 _DRAW = np.random.default_rng(75)
 _FACTORS = (_DRAW.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +52,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     shingles = np.full(count, width, np.uint64)
     for start in range(width):
         shingles = _mix(shingles) + hashes[start:start + count]
-    return np.unique(_mix(shingles))
+    shingles = np.sort(_mix(shingles))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
@@ -88,8 +91,19 @@ class InvertedLists:
         shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
         order = np.lexsort((owners, shingles))
         self.owners = owners[order]
-        self.shingles, self.starts = np.unique(shingles[order], return_index=True)
+        self.shingles, self.starts, ranks = np.unique(shingles[order], return_index=True, return_inverse=True)
         self.ends = np.append(self.starts[1:], len(order))
+        # One sorted number per posting, so that a single binary search covers many lists and sets.
+        self.postings = ranks * len(sets) + self.owners
+
+    def _probe(self, lists: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """In how many of the lists each of the sets occurs, by binary search."""
+        counts, step = np.zeros(len(owners), np.int64), max(1, PROBES_AT_ONCE // max(1, len(lists)))
+        for start in range(0, len(owners), step):
+            sought = lists[:, None] * len(self.sizes) + owners[start:start + step]
+            places = np.minimum(np.searchsorted(self.postings, sought), len(self.postings) - 1)
+            counts[start:start + step] = (self.postings[places] == sought).sum(axis=0)
+        return counts
 
     def similar(self, query: np.ndarray, percent: int = PERCENT) -> list[int]:
         """The sets whose intersection with ``query`` is at least ``percent`` of the union.
@@ -108,19 +122,14 @@ class InvertedLists:
         at = at[np.argsort(lengths, kind="stable")]
         aside = int(needed / (0.01 * np.log2(lengths.max() + 1) + 1)) if lengths.max() > 1 else 0
         aside = min(aside, needed - 1)
-        lists = [self.owners[self.starts[i]:self.ends[i]] for i in at]
-        short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
-        found = []
-        for owner, times in groupby(heapq.merge(*[one.tolist() for one in short])):
-            shared = sum(1 for _ in times)
-            if shared < needed - aside:
-                continue
-            for one in long:
-                place = np.searchsorted(one, owner)
-                shared += bool(place < len(one) and one[place] == owner)
-            if 100 * shared >= percent * (len(query) + self.sizes[owner] - shared):
-                found.append(owner)
-        return found
+        short, long = at[:len(at) - aside], at[len(at) - aside:]
+        merged = heapq.merge(*[self.owners[i:j].tolist() for i, j in zip(self.starts[short], self.ends[short])])
+        counted = [(owner, times) for owner, times in Counter(merged).items() if times >= needed - aside]
+        if not counted:
+            return []
+        owners, shared = np.array(counted).T
+        shared = shared + self._probe(long, owners)
+        return owners[100 * shared >= percent * (len(query) + self.sizes[owners] - shared)].tolist()
 
 
 def _search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
@@ -175,7 +184,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     open_cells = stored(grouped.join(split.select("key"), "key"), "shingle-open-bands")
     apart = open_cells.select("key", F.col("node").alias("a"), F.col("component").alias("from")).join(
         open_cells.select("key", F.col("node").alias("b"), F.col("component").alias("to")), "key"
-    ).where("from < to").select("a", "b").distinct().join(led, ["a", "b"], "left_anti")
+    ).where("from < to").groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= SHARED_BANDS)
+    apart = apart.select("a", "b").join(led, ["a", "b"], "left_anti")
     links = stored(links.union(_verified(stored(apart, "shingle-pairs"), sets)), "shingle-all-links")
 
     groups = connected_components(links).withColumnRenamed("vertex", "node")
