@@ -2,9 +2,10 @@
 
 Vectors are scaled to length 1, so a cosine of at least t is a distance of at
 most sqrt(2 - 2t), the search radius.  Distances to quantised vectors are
-compared with the radius plus the vector's own quantisation error, which leaves
-out no pair within the radius.  Only the choice of lists to probe can miss one:
-sixteen probes found every link in samples of 10,000 to 50,000 vectors.
+compared with the radius plus the vector's own quantisation error, and every
+list that can hold a vector within the radius is probed, so no link is missed.
+Where vectors form no clusters that is most lists, and the comparisons grow with
+the square of the number of vectors.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from setpoint.operators.graph import connected_components
 from setpoint.session import stored
 
 MIN_COSINE = 0.9
-SAMPLE, MAX_LISTS, PROBES, CODES, BLOCK, ROWS = 20_000, 1024, 16, 64, 4096, 256
-SLACK = 1e-5  # for rounding in the bounds
+SAMPLE, MAX_LISTS, CODES, BLOCK, ROWS = 20_000, 1024, 64, 8192, 256
+SLACK = 1e-4  # for rounding in the bounds
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -50,27 +51,58 @@ class Quantizer:
         parts = np.array_split(np.arange(sample.shape[1]), max(1, sample.shape[1] // 4))
         self.parts = [(part, _centres(residuals[:, part], min(CODES, len(sample)))) for part in parts]
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, codes and distance to its quantised form."""
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's list, codes, distance to its quantised form and distance to the list's centre."""
         member = _nearest(vectors, self.lists)
         residuals = vectors - self.lists[member]
         codes = np.stack([_nearest(residuals[:, part], book) for part, book in self.parts], axis=1).astype(np.uint8)
         errors = sum(((residuals[:, p] - book[codes[:, i]]) ** 2).sum(1) for i, (p, book) in enumerate(self.parts))
-        return member, codes, np.sqrt(errors)
+        return member, codes, np.sqrt(errors), np.linalg.norm(residuals, axis=1)
 
-    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, list) for the PROBES lists with the nearest centres."""
-        count = min(PROBES, len(self.lists))
-        nearest = np.argpartition((self.lists**2).sum(1) - 2 * vectors @ self.lists.T, count - 1, axis=1)[:, :count]
-        return np.repeat(np.arange(len(vectors)), count), nearest.ravel()
-
-    def distances(self, queries: np.ndarray, codes: np.ndarray, member: int) -> np.ndarray:
-        """Distance of every query to every quantised vector of a list, by table lookup."""
-        residuals, total = queries - self.lists[member], np.zeros((len(queries), len(codes)))
+    def decode(self, member: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The quantised vectors."""
+        vectors = self.lists[member]
         for i, (part, book) in enumerate(self.parts):
-            table = ((residuals[:, None, part] - book) ** 2).sum(2)
-            total += table[:, codes[:, i]]
-        return np.sqrt(total)
+            vectors[:, part] += book[codes[:, i]]
+        return vectors
+
+    def probes(self, vectors: np.ndarray, radius: float, farthest: np.ndarray) -> np.ndarray:
+        """Which lists (columns) can hold a vector within ``radius`` of each vector (rows).
+
+        ``farthest`` is the distance of each list's farthest member from its
+        centre.  A list is left out if its centre is farther away than that plus
+        the radius, or if the plane halfway between its centre and the vector's
+        nearest one, which no member lies beyond, is farther away than the radius.
+        """
+        squares = (self.lists**2).sum(1)
+        distances = np.maximum((vectors**2).sum(1)[:, None] + squares - 2 * vectors @ self.lists.T, 0)
+        own = distances.argmin(axis=1)
+        between = np.sqrt(np.maximum(squares[own, None] + squares - 2 * self.lists[own] @ self.lists.T, 0))
+        beyond = distances - distances[np.arange(len(own)), own][:, None] > 2 * radius * between + SLACK
+        return (np.sqrt(distances) <= radius + farthest + SLACK) & ~beyond
+
+
+class Blocks:
+    """The lists laid end to end and cut into blocks of about BLOCK vectors."""
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+        self.first, self.last = self.starts // BLOCK, (self.starts + np.maximum(sizes, 1) - 1) // BLOCK
+
+    def of_members(self, member: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The block of each vector, which ``node`` spreads over its list's blocks."""
+        return (self.starts[member] + _scattered(node) % self.sizes[member]) // BLOCK
+
+    def of_lists(self, probed: np.ndarray) -> np.ndarray:
+        """The blocks that the probed lists lie in."""
+        edges = np.zeros(self.last.max() + 2, np.int64)
+        np.add.at(edges, self.first[probed], 1)
+        np.add.at(edges, self.last[probed] + 1, -1)
+        return np.flatnonzero(np.cumsum(edges[:-1]))
+
+
+def _scattered(node: np.ndarray) -> np.ndarray:
+    return ((node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(24)).astype(np.int64)
 
 
 def _unit_vectors(column: pd.Series) -> np.ndarray:
@@ -79,7 +111,7 @@ def _unit_vectors(column: pd.Series) -> np.ndarray:
 
 
 def _search(index: pd.DataFrame, queries: pd.DataFrame, quantizer: Quantizer, min_cosine: float) -> pd.DataFrame:
-    """Link the queries to the vectors of one block of one list.
+    """Link the queries to the vectors of one block.
 
     Returns (a, b, n): per linked query its number of links, and enough of the
     links to keep connected what they connect.
@@ -87,15 +119,17 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, quantizer: Quantizer, mi
     empty = pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
     if index.empty or queries.empty:
         return empty
-    member, radius = int(index["list"].iloc[0]), np.sqrt(2 - 2 * min_cosine)
+    radius = np.sqrt(2 - 2 * min_cosine)
     vectors, nodes, copies = _unit_vectors(index["vector"]), index["node"].to_numpy(), index["copies"].to_numpy()
     codes = np.stack([np.frombuffer(c, np.uint8) for c in index["codes"]])
-    reach = radius + index["error"].to_numpy() + SLACK
+    quantised = quantizer.decode(index["list"].to_numpy(), codes).astype(np.float32)
+    # |q - x|^2 <= reach^2 for a query q of length 1 is q.x >= (1 + |x|^2 - reach^2) / 2.
+    least = (1 + (quantised**2).sum(1) - (radius + index["error"].to_numpy()) ** 2) / 2 - SLACK
     asked, asking = _unit_vectors(queries["vector"]), queries["node"].to_numpy()
     group, rows = np.arange(len(index)), []
     for start in range(0, len(asked), ROWS):
         block = slice(start, start + ROWS)
-        close = quantizer.distances(asked[block], codes, member) <= reach
+        close = asked[block].astype(np.float32) @ quantised.T >= least.astype(np.float32)
         some = np.flatnonzero(close.any(axis=0))
         linked = close[:, some] & (asked[block] @ vectors[some].T >= min_cosine)
         linked &= asking[block, None] != nodes[some]
@@ -118,25 +152,44 @@ def _links(classes: DataFrame, min_cosine: float) -> DataFrame:
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            member, codes, error = quantizer.encode(_unit_vectors(batch["vector"]))
-            yield batch.assign(list=member, codes=[c.tobytes() for c in codes], error=error)
+            member, codes, error, distance = quantizer.encode(_unit_vectors(batch["vector"]))
+            yield batch.assign(list=member, codes=[c.tobytes() for c in codes], error=error, distance=distance)
+
+    columns = "node long, vector array<double>, copies long, list long, codes binary, error double"
+    index = stored(classes.mapInPandas(assign, f"{columns}, distance double"), "vector-lists")
+    # One row per list, so at most MAX_LISTS.
+    lists = index.groupBy("list").agg(F.count(F.lit(1)).alias("size"), F.max("distance").alias("farthest")).toPandas()
+    sizes, farthest = np.zeros(len(quantizer.lists), np.int64), np.full(len(quantizer.lists), -np.inf)
+    sizes[lists["list"]], farthest[lists["list"]] = lists["size"], lists["farthest"]
+    blocks, radius = Blocks(sizes), np.sqrt(2 - 2 * min_cosine)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(block=blocks.of_members(batch["list"].to_numpy(), batch["node"].to_numpy()))
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            row, member = quantizer.probes(_unit_vectors(batch["vector"]))
-            yield batch.iloc[row].assign(list=member)
-
-    index = classes.mapInPandas(assign, "node long, vector array<double>, copies long, list long, codes binary, error double")
-    asked = classes.select("node", "vector").mapInPandas(probe, "node long, vector array<double>, list long")
-    # One row per list, so at most MAX_LISTS: how many blocks its vectors and its queries are cut into.
-    parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    blocks = F.broadcast(stored(parts(index, "index_parts").join(parts(asked, "query_parts"), "list"), "list-blocks"))
-    part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    index = index.join(blocks, "list").withColumn("i", part("index_parts")).withColumn("q", every("query_parts"))
-    asked = asked.join(blocks, "list").withColumn("q", part("query_parts")).withColumn("i", every("index_parts"))
-    return index.drop("index_parts", "query_parts").groupBy("list", "i", "q").cogroup(
-        asked.drop("index_parts", "query_parts").groupBy("list", "i", "q")
+            for start in range(0, len(batch), ROWS):
+                some = batch.iloc[start:start + ROWS]
+                probed = quantizer.probes(_unit_vectors(some["vector"]), radius, farthest)
+                yield some.assign(blocks=[blocks.of_lists(row) for row in probed])
+
+    index = index.drop("distance").mapInPandas(place, f"{columns}, block long")
+    asked = stored(
+        classes.select("node", "vector").mapInPandas(probe, "node long, vector array<double>, blocks array<long>"),
+        "vector-queries",
+    )
+    # One row per block: how many tasks share its queries.
+    parts = asked.select(F.explode("blocks").alias("block")).groupBy("block").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")
+    )
+    parts = F.broadcast(stored(parts, "vector-blocks"))
+    asked = asked.select("node", "vector", F.explode("blocks").alias("block")).join(parts, "block").withColumn(
+        "part", F.pmod(F.xxhash64("node"), "parts").cast("int")
+    )
+    index = index.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return index.drop("parts").groupBy("block", "part").cogroup(
+        asked.drop("parts").groupBy("block", "part")
     ).applyInPandas(lambda x, y: _search(x, y, quantizer, min_cosine), "a long, b long, n long")
 
 
@@ -145,8 +198,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
 
     Equal vectors are searched for once and counted as often as they occur.  The
     list centres and codebooks come from a sample of at most SAMPLE distinct
-    vectors; every vector is indexed and every vector is a query.  Lists are cut
-    into blocks of about BLOCK vectors and BLOCK queries, so no task holds more.
+    vectors; every vector is indexed and every vector is a query.  A task holds
+    about BLOCK vectors and BLOCK queries.
 
     Vectors that are NULL, empty, zero or hold NULL or non-finite numbers link
     with nothing, nor do vectors of different lengths with each other.  Rows that

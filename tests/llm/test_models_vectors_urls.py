@@ -71,6 +71,17 @@ def test_vectors_equal_brute_force(spark):
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_keeps_all_links(spark):
+    vectors = DRAW.standard_normal((4000, 16))
+    vectors[1000:] = DRAW.standard_normal(16) + 0.2 * DRAW.standard_normal((3000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert want[1000:].mean() > 1500
+    got = near_duplicate_vectors(frame).orderBy("vec_id").toPandas()["n_links"]
+    assert got.tolist() == want.tolist()
+
+
 @pytest.mark.parametrize("text", [END, "<\\|end|>", f"<\\\\|end|> {TURN}<|endoftext|>", "a\\b<|<|turn|>", "</s>[INST]"])
 def test_escaping_is_reversible(text):
     path = tokenizer_path(BYTE_TOKENIZER)
