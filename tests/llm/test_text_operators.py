@@ -145,6 +145,17 @@ def test_boilerplate_keeps_one_copy(spark):
     assert all(got[i] == (t, 0) for i, t, s in pages if s != "a" or t is None)
 
 
+def test_repeated_passages_keep_one_copy(spark):
+    passage, short = " ".join(prose(51)), " ".join(prose(50))
+    pages = [(i, f"body {i}\n{passage}\n{short}" if i % 1000 == 7 else f"body {i}", "large") for i in range(3000)]
+    pages += [(5000 + i, f"{passage}\nbody {i}", host) for host in ("small", None) for i in range(4)]
+    got = drop_boilerplate_lines(spark.createDataFrame(pages, SCHEMA)).collect()
+    first = {7, 5000}
+    want = [(i, t if i in first else "\n".join(line for line in t.split("\n") if line != passage), s) for i, t, s in pages]
+    assert key((r.doc_id, r.text, r.source) for r in got) == key(want)
+    assert sum(r.lines_dropped for r in got) == 2 + 3 + 3
+
+
 def test_benchmark_overlap_equals_brute_force(spark, docs):
     items = [(1, " ".join(PHRASE).upper()), (2, " ".join(PHRASE[2:18])), (3, "Again!"), (4, None), (5, ""), (3, "Again!"), (7, "not there")]
     words = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
