@@ -94,7 +94,10 @@ def _packed(ids: list[int]) -> bytes:
 
 def _ignores_white_space(spec: dict) -> bool:
     """Whether the tokenizer keeps only the matches of a pattern that cannot match or test
-    white space, and hands plain lower-case words to its model as they are."""
+    white space, ignores letter case, and hands plain lower-case words to its model as they are."""
+    normalizer = spec.get("normalizer") or {}
+    if "Lowercase" not in [step.get("type") for step in normalizer.get("normalizers", [normalizer])]:
+        return False
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
     first = steps[0]
     if [step.get("type") for step in steps[1:]] != ["ByteLevel"] or steps[1].get("add_prefix_space"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections import defaultdict
@@ -105,6 +106,15 @@ def test_encoders_equal_the_library(name):
     assert load_encoder(path).encode(texts) == want
 
 
+def test_tokenizers_that_keep_capitals(tmp_path):
+    with open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8") as file:
+        spec = json.load(file) | {"normalizer": None}
+    path = tmp_path / "capitals.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    want = Tokenizer.from_file(str(path)).encode("Hello WORLD", add_special_tokens=False).ids
+    assert load_encoder(str(path)).encode(["Hello WORLD"]) == [np.array(want, "<u4").tobytes()]
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
