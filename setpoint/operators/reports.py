@@ -22,7 +22,7 @@ from setpoint.functions import (
     total_sets,
 )
 from setpoint.operators.appearances import AWAY, HOME, appearances, side_values
-from setpoint.schema import MATCH_COLUMNS, PERCENT_COLUMNS, SCALED_COLUMNS
+from setpoint.schema import MATCH_COLUMNS, PERCENT_COLUMNS, SCALED_COLUMNS, SIDE_STATS
 
 
 def _count_if(test: Column) -> Column:
@@ -289,8 +289,8 @@ def team_skill_totals(matches: DataFrame) -> DataFrame:
     return apps.groupBy("Team").agg(*[_sum_or_zero(out).alias(out) for out in SKILL_TOTALS])
 
 
-def head_to_head(matches: DataFrame, home_flag: int = 1) -> DataFrame:
-    """Record of every pair of teams that met, in either home/away order.
+def head_to_head(matches: DataFrame, home_flag: int = 1, by: tuple[str, ...] = ()) -> DataFrame:
+    """Record of every pair of teams that met, in either home/away order, per value of the ``by`` columns.
 
     Pairs are keyed by the names in code-point order; the pair aggregate is
     partial on the map side, so a frequent pairing does not skew the shuffle.
@@ -301,6 +301,7 @@ def head_to_head(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     hw, aw = home_won("Winner", home_flag), away_won("Winner", home_flag)
     return (
         used.select(
+            *by,
             F.when(h_first, h).otherwise(a).alias("Team_A"),
             F.when(h_first, a).otherwise(h).alias("Team_B"),
             F.when(h_first, hw).otherwise(aw).alias("_a_won"),
@@ -308,7 +309,7 @@ def head_to_head(matches: DataFrame, home_flag: int = 1) -> DataFrame:
             F.when(h_first, F.col("T1_Score")).otherwise(F.col("T2_Score")).alias("_a_sets"),
             F.when(h_first, F.col("T2_Score")).otherwise(F.col("T1_Score")).alias("_b_sets"),
         )
-        .groupBy("Team_A", "Team_B")
+        .groupBy(*by, "Team_A", "Team_B")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("Matches"),
             _count_if(F.col("_a_won")).alias("Team_A_Wins"),
@@ -401,3 +402,47 @@ def percent_parse_failures(matches: DataFrame) -> DataFrame:
         for i, c in enumerate(PERCENT_COLUMNS)
     ])
     return counts.select(F.inline(rows))
+
+
+def conflicting_reports(matches: DataFrame) -> DataFrame:
+    """Matches (date, home and away team) reported with two or more different set scores."""
+    score = F.concat_ws("-", "T1_Score", "T2_Score")
+    complete = F.col("T1_Score").isNotNull() & F.col("T2_Score").isNotNull()
+    reports = matches.select(
+        match_date("Date").alias("Match_Date"), team_key("Team_1").alias("Team_1"), team_key("Team_2").alias("Team_2"),
+        F.when(complete, score).alias("Score"),
+    ).dropna(subset=["Match_Date", "Team_1", "Team_2"])
+    return reports.groupBy("Match_Date", "Team_1", "Team_2").agg(
+        F.sort_array(F.collect_set("Score")).alias("Scores"), F.count(F.lit(1)).alias("Reports")
+    ).where(F.size("Scores") >= 2)
+
+
+# -- what goes with winning --------------------------------------------------
+
+def winning_factors(matches: DataFrame) -> DataFrame:
+    """For each of the 19 statistics, its averages on winning and losing sides and its correlation with winning.
+
+    The correlation is that of the home side's lead in the statistic with a home
+    win; it is NULL where either never varies.  All statistics come from one scan.
+    """
+    def value(side: str, name: str, kind: str) -> Column:
+        column = F.col(f"{side}_{name}")
+        return percent_fraction(column) if kind == "STRING" else column.cast("double")
+
+    figures = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("Statistic"), value("T1", name, kind).alias("home"), value("T2", name, kind).alias("away"))
+        for name, kind in SIDE_STATS
+    ]))
+    won = F.col("home_won")
+    rows = matches.select(home_won().alias("home_won"), figures).withColumn("used", won.isNotNull() & F.col("home").isNotNull() & F.col("away").isNotNull())
+    # Rounded, so that equal leads stay equal: 0.46 - 0.45 and 0.45 - 0.44 differ in their last bits.
+    lead, result = F.when(F.col("used"), F.round(F.col("home") - F.col("away"), 12)), F.when(F.col("used"), won.cast("double"))
+    varies = (F.min(lead) < F.max(lead)) & (F.min(result) < F.max(result))
+    factors = rows.groupBy("Statistic").agg(
+        _count_if(F.col("used")).alias("Matches"),
+        F.avg(F.when(F.col("used"), F.when(won, F.col("home")).otherwise(F.col("away")))).alias("Winner_Avg"),
+        F.avg(F.when(F.col("used"), F.when(won, F.col("away")).otherwise(F.col("home")))).alias("Loser_Avg"),
+        F.when(varies, F.covar_pop(lead, result) / (F.stddev_pop(lead) * F.stddev_pop(result))).alias("Correlation"),
+    )
+    names = matches.sparkSession.createDataFrame([(name,) for name, _ in SIDE_STATS], "Statistic string")
+    return names.join(factors, "Statistic", "left").withColumn("Matches", F.coalesce("Matches", F.lit(0)))

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from setpoint.plans.export_jobs import csv_match_records, league_table_export
+from setpoint.schema import FEED_SCHEMA, SET_FEED_SCHEMA
 from setpoint.session import work_folder
-from setpoint.sources.csv_files import read_report, write_report
+from setpoint.sources.csv_files import read_report, read_team_table, write_report
+from setpoint.sources.folders import is_complete
 from setpoint.streaming import feed as S
+from setpoint.streaming.update_log import UpdateLog
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -53,9 +57,25 @@ def stream_matches_by_team(spark: SparkSession, feed_path: str, work: str | None
 
 
 def stream_feed_dedup(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
-    """Distinct result lines with their first arrival, first file and number of copies."""
-    out = _update(spark, feed_path, work, "stream_feed_dedup", S.feed_dedup_updates, S.DEDUP_KEY)
-    return out.withColumn("Copies", F.col("Copies").cast("bigint"))
+    """Distinct result lines with their first arrival, first file and number of copies.
+
+    Each line's first arrival is also passed on once, as the stream runs, to the
+    folder ``arrivals`` in the work folder; later repeats are dropped there.
+    """
+    folder = _work(spark, work, "stream_feed_dedup")
+    updates = S.feed_dedup_updates(S.read_feed_stream(spark, feed_path))
+    out = S.run_update_job(
+        spark, updates, S.DEDUP_KEY, f"{folder}/log", f"{folder}/checkpoint",
+        record=lambda log, batch, batch_id: S.pass_on_first_arrivals(log, batch, batch_id, f"{folder}/arrivals"),
+    )
+    return out.select(*S.DEDUP_KEY, *S.FIRST_ARRIVAL, "Copies")
+
+
+def stream_points_by_set(spark: SparkSession, set_feed_path: str, work: str | None = None) -> DataFrame:
+    """Points per set of each team and set number, from the feed of single sets."""
+    folder = _work(spark, work, "stream_points_by_set")
+    updates = S.set_point_updates(S.read_feed_stream(spark, set_feed_path, schema=SET_FEED_SCHEMA))
+    return S.run_update_job(spark, updates, ["Team", "Set_No"], f"{folder}/log", f"{folder}/checkpoint")
 
 
 def stream_hourly_arrivals(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
@@ -109,7 +129,37 @@ def start_team_totals(spark: SparkSession, feed_path: str, work: str) -> Streami
     ``team_stats_stream_snapshot`` with the same work folder then goes on from there.
     """
     updates = S.team_total_updates(S.read_feed_stream(spark, feed_path))
-    return S.write_update_log(updates, f"{work}/log", f"{work}/checkpoint", trigger_once=False)
+    return S.write_update_log(updates, _team_log(work, updates), f"{work}/checkpoint", trigger_once=False)
+
+
+def _team_log(work: str, updates: DataFrame) -> UpdateLog:
+    return UpdateLog(f"{work}/log", ["Team"], updates.schema)
+
+
+# -- a live league table: export files first, then the feed ------------------
+
+def start_live_table(spark: SparkSession, exports: str, feed_path: str, work: str) -> StreamingQuery:
+    """Start from the team table of the export files and keep it up to date as result files arrive.
+
+    The first call saves that table as a CSV folder in the work folder.  Later
+    calls with the same work folder find it there and go on from the checkpoint,
+    whatever has happened to the export files since.  Stop the returned query to end.
+    """
+    if not is_complete(spark, f"{work}/start"):
+        league_table_export(spark, "", target=f"{work}/start", records=csv_match_records(spark, exports))
+    return start_team_totals(spark, feed_path, work)
+
+
+def live_table(spark: SparkSession, work: str) -> DataFrame:
+    """The league table as it stands: the saved start plus all results counted so far, ranked."""
+    nothing = S.team_total_updates(spark.createDataFrame([], FEED_SCHEMA))
+    return S.snapshot_table(read_team_table(spark, f"{work}/start"), _team_log(work, nothing).current(spark))
+
+
+def save_live_table(spark: SparkSession, work: str, target: str) -> DataFrame:
+    """Save the league table as it stands to a new CSV folder, which must not exist, and read it back."""
+    write_report(live_table(spark, work), target)
+    return read_team_table(spark, target)
 
 
 def team_stats_stream_snapshot(

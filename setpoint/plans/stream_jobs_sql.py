@@ -87,3 +87,13 @@ t AS (
 )
 SELECT *, CAST(row_number() OVER (ORDER BY Matches_Played_Total DESC, Team ASC NULLS LAST) AS INTEGER) AS Rank FROM t
 """
+
+STREAM_POINTS_BY_SET_SQL = """
+WITH apps AS (
+  SELECT upper(HomeTeam) AS Team, Set_No, T1_Points AS won, T2_Points AS lost FROM match_set_feed
+  UNION ALL SELECT upper(AwayTeam), Set_No, T2_Points, T1_Points FROM match_set_feed
+)
+SELECT Team, Set_No, count(*) AS Sets, CAST(sum(won) AS BIGINT) AS Points_Won, CAST(sum(lost) AS BIGINT) AS Points_Lost,
+       sum(won) / count(*) AS Points_Per_Set
+FROM apps WHERE won IS NOT NULL AND lost IS NOT NULL GROUP BY Team, Set_No
+"""

@@ -74,6 +74,13 @@ FEED_FIELDS: list[tuple[str, str]] = [
 FEED_COLUMNS: list[str] = [name for name, _ in FEED_FIELDS]
 FEED_DDL: str = ", ".join(f"{name} {kind}" for name, kind in FEED_FIELDS)
 
+# Live feed of single sets.
+SET_FEED_FIELDS: list[tuple[str, str]] = [
+    ("file_name", "STRING"), ("received_at", "TIMESTAMP"), ("Date", "STRING"),
+    ("HomeTeam", "STRING"), ("AwayTeam", "STRING"),
+    ("Set_No", "INT"), ("T1_Points", "INT"), ("T2_Points", "INT"),
+]
+
 # The saved team table.
 TEAM_STATS_FIELDS: list[tuple[str, str]] = [
     ("Team", "STRING"), ("Matches_Played_Total", "BIGINT"),
@@ -100,4 +107,5 @@ def struct_type(fields: list[tuple[str, str]]) -> T.StructType:
 
 MATCH_SCHEMA: T.StructType = struct_type(MATCH_FIELDS)
 FEED_SCHEMA: T.StructType = struct_type(FEED_FIELDS)
+SET_FEED_SCHEMA: T.StructType = struct_type(SET_FEED_FIELDS)
 TEAM_STATS_SCHEMA: T.StructType = struct_type(TEAM_STATS_FIELDS)

@@ -7,6 +7,7 @@ names that differ only in white space are different teams.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from setpoint.schema import MATCH_SCHEMA, TEAM_STATS_SCHEMA
@@ -39,11 +40,17 @@ def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a CSV report folder written by ``write_report``."""
-    return (
-        spark.read.option("header", "true").options(**CSV_OPTIONS)
+    """Read back a CSV report folder written by ``write_report``, every value as it was.
+
+    Texts can hold line breaks, so each file is read whole.  A quoted empty field
+    is an empty text and an unquoted one NULL.
+    """
+    read = (
+        spark.read.option("header", "true").options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", "\0")
         .schema(schema).csv(path)
     )
+    texts = [name for name, kind in read.dtypes if kind == "string"]
+    return read.withColumns({c: F.when(F.col(c) == "\0", "").otherwise(F.col(c)) for c in texts})
 
 
 def read_team_table(spark: SparkSession, path: str) -> DataFrame:

@@ -9,12 +9,10 @@ columns of ``FEED_SCHEMA``.  Every job here:
 * runs with ``availableNow`` so a call processes everything present, then
   stops; the same function serves a long-running trigger.
 
-Running aggregates (counts, totals) are written in update mode through
-``foreachBatch`` into an *update log*: each micro-batch overwrites its own
-folder ``batch_id=N``, so a micro-batch that Spark replays after a failure
-rewrites the same rows instead of adding them again.  The current value of a
-key is its row from the highest batch.  Append-only outputs (rosters, side
-outputs) use the Parquet file sink, which is exactly-once with the checkpoint.
+Running aggregates (counts, totals) are written in update mode into an
+``UpdateLog``, which a replayed micro-batch does not change.  Append-only
+outputs (rosters, side outputs) use the Parquet file sink, which is
+exactly-once with the checkpoint.
 """
 
 from __future__ import annotations
@@ -23,12 +21,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from setpoint.functions import match_date, total_sets, utc_date
 from setpoint.operators.appearances import appearances
 from setpoint.operators.ranking import rank_by_measure
 from setpoint.operators.reports import invalid_reason
 from setpoint.schema import FEED_COLUMNS, FEED_SCHEMA, TEAM_MEASURES
+from setpoint.streaming.update_log import UpdateLog
 
 # Feed files keep white space in values and write arrival times with microseconds.
 FEED_CSV_OPTIONS = {
@@ -40,10 +41,12 @@ FEED_CSV_OPTIONS = {
 }
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a streaming DataFrame with the declared feed schema."""
+def read_feed_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = FEED_SCHEMA
+) -> DataFrame:
+    """The feed folder as a streaming DataFrame with its declared schema, that of the match feed by default."""
     reader = (
-        spark.readStream.schema(FEED_SCHEMA)
+        spark.readStream.schema(schema)
         .options(**FEED_CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
     )
@@ -63,41 +66,28 @@ def _feed_appearances(feed: DataFrame, measures: bool = True) -> DataFrame:
 
 # -- running aggregates through the update log -----------------------------
 
-def write_update_log(updates: DataFrame, log: str, checkpoint: str, trigger_once: bool = True):
-    """Start a streaming aggregate in update mode that records each batch's changed rows.
+def write_update_log(updates: DataFrame, log: UpdateLog, checkpoint: str, trigger_once: bool = True, record=None) -> StreamingQuery:
+    """Start a streaming aggregate in update mode that records each batch's changed rows in ``log``.
 
-    Returns the started ``StreamingQuery``.
+    ``record`` is called instead of the log's own function, if given.
     """
-    def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(record)
+        .foreachBatch(record or log.record)
     )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, log: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the highest batch of the update log."""
-    logged = spark.read.parquet(log)
-    values = [c for c in columns if c not in key]
-    latest = logged.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def run_update_job(spark: SparkSession, updates: DataFrame, key: Sequence[str], log: str, checkpoint: str) -> DataFrame:
-    """Drain the stream through the update log and return the final value of every key."""
-    # An empty first batch makes the log folder, which a feed without files would leave missing.
-    spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{log}/batch_id=-1")
-    query = write_update_log(updates, log, checkpoint)
-    query.awaitTermination()
-    return latest_rows(spark, log, key, updates.columns)
+def run_update_job(
+    spark: SparkSession, updates: DataFrame, key: Sequence[str], path: str, checkpoint: str, record=None
+) -> DataFrame:
+    """Drain the stream through the update log at ``path`` and return the current value of every key."""
+    log = UpdateLog(path, key, updates.schema)
+    write_update_log(updates, log, checkpoint, record=record and (lambda batch, batch_id: record(log, batch, batch_id))).awaitTermination()
+    return log.current(spark)
 
 
 def run_append_job(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -144,25 +134,51 @@ def team_total_updates(feed: DataFrame) -> DataFrame:
 DEDUP_KEY = ["Date", "HomeTeam", "AwayTeam", "T1_Score", "T2_Score", "T1_Sum", "T2_Sum", "Winner"]
 
 
+FIRST_ARRIVAL = ["First_Received_At", "First_File"]
+
+
 def feed_dedup_updates(feed: DataFrame) -> DataFrame:
-    """One row per distinct result line: first arrival, its file and the number of copies.
+    """One row per distinct result line: first arrival, its file, the number of copies and whether it is new.
 
     The earliest (received_at, file_name) pair is a struct minimum, so the
-    first file is the smallest name among the rows of the first arrival.
+    first file is the smallest name among the rows of the first arrival.  The
+    current time is that of the micro-batch, also if it is replayed: a line is
+    new in the batch in which all its copies so far have arrived.
     """
-    first = F.min(F.struct("received_at", "file_name"))
+    first, now = F.min(F.struct("received_at", "file_name")), F.current_timestamp()
     return (
-        feed.groupBy(*DEDUP_KEY)
-        .agg(first.alias("_first"), F.count(F.lit(1)).alias("Copies"))
+        feed.withColumn("_now", now).groupBy(*DEDUP_KEY)
+        .agg(first.alias("_first"), F.count(F.lit(1)).alias("Copies"), (F.min("_now") == F.max("_now")).alias("Is_New"))
         .select(
             *DEDUP_KEY,
             F.col("_first.received_at").alias("First_Received_At"),
             F.col("_first.file_name").alias("First_File"),
-            "Copies",
+            "Copies", "Is_New",
         )
     )
 
 
+def pass_on_first_arrivals(log: UpdateLog, changed: DataFrame, batch_id: int, target: str) -> None:
+    """Record a micro-batch of ``feed_dedup_updates`` and add its new lines, without Copies, to ``target``.
+
+    The lines go to the batch's own folder, so a replayed batch passes nothing on twice.
+    """
+    log.record(changed, batch_id)
+    # Read back, because using the batch itself again would compute the stream's state a second time.
+    recorded = log.changes(changed.sparkSession, batch_id)
+    recorded.where("Is_New").select(*DEDUP_KEY, *FIRST_ARRIVAL).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+
+def set_point_updates(sets: DataFrame) -> DataFrame:
+    """Running sets and points of each team per set number, from the feed of single sets."""
+    complete = sets.where(F.col("T1_Points").isNotNull() & F.col("T2_Points").isNotNull())
+    points = {"Own": (F.col("T1_Points"), F.col("T2_Points")), "Other": (F.col("T2_Points"), F.col("T1_Points"))}
+    sides = appearances(complete, home_team="HomeTeam", away_team="AwayTeam", measures=False, extra=points, keep=["Set_No"])
+    return sides.groupBy("Team", "Set_No").agg(
+        F.count(F.lit(1)).alias("Sets"), F.sum("Own").alias("Points_Won"), F.sum("Other").alias("Points_Lost")
+    ).withColumn("Points_Per_Set", F.col("Points_Won") / F.col("Sets"))
+
+
 def closed_hour_files(feed: DataFrame) -> DataFrame:
     """Rows received per (hour, file), for an append-only sink.
 

@@ -15,7 +15,7 @@ import pytest
 
 from setpoint.session import build_session
 
-OWN_TABLES = ["match_results", "match_files", "match_feed", "team_stats_seed"]
+OWN_TABLES = ["match_results", "match_files", "match_feed", "match_set_feed", "team_stats_seed"]
 
 
 def data_root() -> str:
