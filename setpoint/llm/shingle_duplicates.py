@@ -6,9 +6,6 @@ T-occurrence search over the inverted lists of their shingles decides.
 
 from __future__ import annotations
 
-import heapq
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +22,8 @@ PERCENT = 75
 # Two documents at 75 % meet in a band with probability 0.75**4, so 64 bands miss a pair in 4e10.
 # They share 20 bands on average, and fewer than SHARED_BANDS once in 8e7.
 BANDS, ROWS, SHARED_BANDS = 64, 4, 3
-BLOCKS, BLOCK_QUERIES = 256, 2000
+BLOCK_SETS, BLOCK_QUERIES = 1000, 2000
+TILE, CELL_ROWS, PAIRS_AT_ONCE = 2000, 20_000, 100_000
 PROBES_AT_ONCE = 1_000_000
 _DRAW = np.random.default_rng(75)
 _FACTORS = (_DRAW.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1))[:, None]
@@ -109,9 +107,9 @@ class InvertedLists:
         """The sets whose intersection with ``query`` is at least ``percent`` of the union.
 
         Such a set shares at least T = percent of the query's shingles.  The
-        longest lists, fewer than T, are set aside; the others are merged by a
-        heap, and a set that occurs in them often enough is looked up in the long
-        lists by binary search (DivideSkip).
+        longest lists, fewer than T, are set aside; the others are merged, and a
+        set that occurs in them often enough is looked up in the long lists by
+        binary search (DivideSkip).
         """
         needed = -(-percent * len(query) // 100)
         at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
@@ -123,11 +121,13 @@ class InvertedLists:
         aside = int(needed / (0.01 * np.log2(lengths.max() + 1) + 1)) if lengths.max() > 1 else 0
         aside = min(aside, needed - 1)
         short, long = at[:len(at) - aside], at[len(at) - aside:]
-        merged = heapq.merge(*[self.owners[i:j].tolist() for i, j in zip(self.starts[short], self.ends[short])])
-        counted = [(owner, times) for owner, times in Counter(merged).items() if times >= needed - aside]
-        if not counted:
+        # The stable sort merges the lists, which are in order already; a heap in Python takes far longer.
+        merged = np.sort(np.concatenate([self.owners[i:j] for i, j in zip(self.starts[short], self.ends[short])]), kind="stable")
+        owners, times = np.unique(merged, return_counts=True)
+        often = times >= needed - aside
+        owners, shared = owners[often], times[often]
+        if not len(owners):
             return []
-        owners, shared = np.array(counted).T
         shared = shared + self._probe(long, owners)
         return owners[100 * shared >= percent * (len(query) + self.sizes[owners] - shared)].tolist()
 
@@ -144,10 +144,11 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The links (a, b) that a search finds for every a among the sets b it is paired with."""
-    routed = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(BLOCKS)).alias("block"))
+    blocks = _parts(sets.count(), BLOCK_SETS)
+    routed = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(blocks)).alias("block"))
     asked = stored(routed.select("block", F.col("a").alias("node")).distinct(), "shingle-queries")
-    # One row per block, so at most BLOCKS: how many tasks share its queries.
-    parts = F.broadcast(asked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("parts")))
+    # One row per block: how many tasks share its queries.
+    parts = asked.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("parts"))
     asked = asked.join(parts, "block").select("block", "node", F.pmod(F.hash("node"), "parts").alias("part"))
     index = routed.select("block", F.col("b").alias("node")).distinct().join(parts, "block").select(
         "block", "node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -158,6 +159,72 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).applyInPandas(_search, "a long, b long")
 
 
+def _meeting_again(cells: pd.DataFrame) -> pd.DataFrame:
+    """The rows of sets that may be similar to one of another component that they meet in the same cell.
+
+    Two such sets share at least SHARED_BANDS bands.  Only the cell of the first of these keeps them.
+    """
+    cells = cells.sort_values(["key", "tile"], ignore_index=True)
+    keys = np.stack(cells["keys"].to_numpy())
+    component, wanted = cells["component"].to_numpy(), np.zeros(len(cells), bool)
+    for rows in cells.groupby(["key", "tile"], sort=False).indices.values():
+        here, members = cells["key"].iat[rows[0]], keys[rows]
+        step = max(1, PAIRS_AT_ONCE // len(rows))
+        for start in range(0, len(rows), step):
+            some = slice(start, start + step)
+            equal = members[some, None] == members
+            first = np.take_along_axis(members[some], equal.argmax(axis=2), axis=1) == here
+            apart = component[rows[some], None] != component[rows]
+            wanted[rows] |= (apart & first & (equal.sum(axis=2) >= SHARED_BANDS)).any(axis=0)
+    return cells.loc[wanted, ["key", "tile", "node", "component"]]
+
+
+def _joining_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Enough links between the sets of a block to join all components that they link."""
+    block = block.drop_duplicates("node", ignore_index=True)
+    nodes, group, rows = block["node"].to_numpy(), block["component"].to_numpy(copy=True), []
+    sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+    lists = InvertedLists(sets)
+    for i, shingles in enumerate(sets):
+        near = np.array(lists.similar(shingles), int)
+        groups, first = np.unique(group[near], return_index=True)
+        if len(groups) > 1:
+            rows += [(nodes[i], nodes[j]) for j in near[first] if group[j] != group[i]]
+            group[np.isin(group, groups)] = groups[0]
+    return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
+
+
+def _between_components(cells: DataFrame, signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join components, among sets that share a band but are in different components.
+
+    ``cells`` has key, node and component.  Large cells are cut into parts, and a
+    task gets two parts of a cell at a time.  Tasks return sets or joining links,
+    never more than they were given, and no pairs that are merely compared.
+    """
+    sizes = cells.groupBy("key").agg(
+        F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("parts"), F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low < high").select("key", "parts")
+    part, other = F.pmod(F.hash("node"), "parts"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    tiled = stored(
+        cells.join(sizes, "key").select("key", "node", "component", "parts", part.alias("part"), other.alias("other"))
+        .select("key", "node", "component", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).cast("int").alias("tile")),
+        "shingle-open-bands",
+    )
+    keys = signed.join(tiled.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("keys").alias("keys"))
+    buckets = _parts(tiled.count(), CELL_ROWS)
+    near = tiled.join(keys, "node").groupBy(F.pmod(F.xxhash64("key", "tile"), F.lit(buckets))).applyInPandas(
+        _meeting_again, "key long, tile int, node long, component long"
+    )
+    near = stored(near, "shingle-open-sets")
+    blocks = _parts(near.count(), BLOCK_SETS)
+    placed = near.select("node", "component", F.pmod(F.xxhash64("key", "tile"), F.lit(blocks)).alias("block")).distinct()
+    return placed.join(sets, "node").groupBy("block").applyInPandas(_joining_links, "a long, b long")
+
+
+def _parts(rows: int, size: int) -> int:
+    return max(1, -(-rows // size))
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """doc_id, digest (of the text), n_shingles, component (NULL without shingles) and component_id per document."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
@@ -180,13 +247,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("vertex", "node")
 
     grouped = cells.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_cells = stored(grouped.join(split.select("key"), "key"), "shingle-open-bands")
-    apart = open_cells.select("key", F.col("node").alias("a"), F.col("component").alias("from")).join(
-        open_cells.select("key", F.col("node").alias("b"), F.col("component").alias("to")), "key"
-    ).where("from < to").groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands")).where(F.col("bands") >= SHARED_BANDS)
-    apart = apart.select("a", "b").join(led, ["a", "b"], "left_anti")
-    links = stored(links.union(_verified(stored(apart, "shingle-pairs"), sets)), "shingle-all-links")
+    links = stored(links.union(_between_components(grouped, signed, sets)), "shingle-all-links")
 
     groups = connected_components(links).withColumnRenamed("vertex", "node")
     smallest = known.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").withColumn(
@@ -203,9 +264,9 @@ def near_duplicate_documents(docs: DataFrame) -> DataFrame:
 
     Two documents link when their sets of distinct shingles share at least
     PERCENT per cent of the union.  Documents with equal sets are searched for
-    once.  Each band's documents are first compared with one of them.  Only
-    pairs in a band that are still in different groups after that are compared
-    one by one, so a large group of copies costs a comparison per copy.
+    once.  Each band's documents are first compared with one of them, so a large
+    group of copies costs a comparison per copy.  Documents that share a band but
+    are in different groups after that are then searched for links between these.
 
     NULL texts and texts without words have no shingles and link with nothing.
     Rows that repeat a doc_id are documents of their own.  Other columns are
