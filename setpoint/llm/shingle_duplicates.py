@@ -133,12 +133,17 @@ class InvertedLists:
 
 
 def _search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    """Enough links between the queries and the indexed sets to connect what all their links connect."""
     rows = []
     if len(index) and len(queries):
-        nodes = index["node"].to_numpy()
+        nodes, group = index["node"].to_numpy(), np.arange(len(index))
         lists = InvertedLists([np.frombuffer(s, np.uint64) for s in index["shingles"]])
         for node, shingles in zip(queries["node"], queries["shingles"]):
-            rows += [(node, nodes[i]) for i in lists.similar(np.frombuffer(shingles, np.uint64)) if nodes[i] != node]
+            near = np.array(lists.similar(np.frombuffer(shingles, np.uint64)), int)
+            groups, first = np.unique(group[near], return_index=True)
+            rows += [(node, nodes[i]) for i in near[first] if nodes[i] != node]
+            if len(groups) > 1:
+                group[np.isin(group, groups)] = groups[0]
     return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
 
 
@@ -242,7 +247,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
     wanted_texts = texts.select("digest", "text").join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
     sets = stored(map_texts(wanted_texts, lambda: _packed_sets, "shingles binary"), "shingle-sets")
     ends = F.explode(F.array("first", "last"))
-    led = cells.select(F.col("node").alias("a"), ends.alias("b")).where("a != b").distinct()
+    # Sets that share fewer bands with a leader are hardly similar to it; the second search finds the others' links.
+    led = cells.select(F.col("node").alias("a"), ends.alias("b")).where("a != b").groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("bands")
+    ).where(F.col("bands") >= SHARED_BANDS).select("a", "b")
     links = stored(_verified(led, sets), "shingle-links")
     groups = connected_components(links).withColumnRenamed("vertex", "node")
 
