@@ -107,6 +107,8 @@ def _scattered(node: np.ndarray) -> np.ndarray:
 
 def _unit_vectors(column: pd.Series) -> np.ndarray:
     vectors = np.stack(column.to_numpy()).astype(float)
+    # The squares of very small or large numbers do not fit a double; those of shares of the largest one do.
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

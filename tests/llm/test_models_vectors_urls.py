@@ -56,9 +56,11 @@ def test_vectors_equal_brute_force(spark):
     centres = DRAW.standard_normal((12, 16))
     vectors = [(i, (centres[i % 12] + 0.15 * DRAW.standard_normal(16)).tolist()) for i in range(200)]
     vectors += [(200 + i, vectors[0][1]) for i in range(5)] + [(300, [2 * x for x in vectors[1][1]])]
+    vectors += [(301, [1e-200 * x for x in vectors[2][1]]), (302, [1e200 * x for x in vectors[2][1]])]
     odd = [(400, None), (401, [0.0] * 16), (402, [float("nan")] * 16), (403, [None] * 16), (404, []), (405, [1.0, 2.0])]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").withColumn("node", F.lit("other"))
     units = np.array([v for _, v in vectors])
+    units /= np.abs(units).max(axis=1, keepdims=True)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
     ids = np.array([i for i, _ in vectors])
