@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setpoint.operators.appearances import AWAY, HOME, appearances
@@ -41,6 +41,13 @@ def league_table(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     )
 
 
+def top_of_table(matches: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` rows of the ranked team table; only these are put in order."""
+    order = [F.col("Matches_Played_Total").desc(), F.col("Team").asc_nulls_last()]
+    top = team_totals(appearances(matches)).orderBy(*order).limit(rows)
+    return top.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def season_league_tables(matches_with_season: DataFrame) -> DataFrame:
     """The ranked team table of each season; ranks restart per season (NULL season included)."""
     apps = appearances(matches_with_season, keep=["Season"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from setpoint.functions import match_date, percent_fraction, season_of, team_key
 from setpoint.operators import graph, ratings, sketches, streaks
-from setpoint.operators.appearances import appearances
+from setpoint.operators.appearances import AWAY, appearances
 from setpoint.operators.reports import with_season
 from setpoint.schema import FINISHED_SCORES, PERCENT_COLUMNS, SIDE_STATS
 from setpoint.sources.tables import match_results
@@ -103,7 +103,7 @@ def longest_win_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = appearances(dated, extra=opponent, keep=["Match_Date", "Season"])
     keyed = apps.select(
         "Team", "Match_Date", F.col("Season").alias("Chunk"),
-        F.concat_ws("|", "Side", F.coalesce("Opponent", F.lit(""))).alias("Order_Key"), "Won",
+        F.struct(F.col("Side") == AWAY, "Opponent").alias("Order_Key"), "Won",
     )
     return streaks.longest_win_streaks(keyed)
 

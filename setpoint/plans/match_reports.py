@@ -1,13 +1,13 @@
 """Jobs over the stored match table: each reads ``match_results`` from a data folder.
 
-Every job takes ``(spark, data_dir)`` and returns a lazy DataFrame; the caller
-decides whether to collect, show or write it.
+Every job takes ``(spark, data_dir)`` and returns a DataFrame; the caller decides
+whether to collect, show or write it.  Ranked tables are added up and put in order
+when the job is called, the others when their rows are used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from setpoint.operators import reports as R
 from setpoint.operators import team_tables as TT
@@ -28,7 +28,7 @@ def distinct_match_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standings_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The first ``rows`` rows of the ranked team table, by rank."""
-    return TT.league_table(match_results(spark, data_dir)).where(F.col("Rank") <= rows)
+    return TT.top_of_table(match_results(spark, data_dir), rows)
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,8 +203,8 @@ def test_longest_win_streak(spark, folder, rows):
     for h, a, s1, s2, p1, p2, w, d in rows:
         if d is None:
             continue
-        timeline[h].append((d, "home|" + (a or ""), w == 1 if w is not None else None))
-        timeline[a].append((d, "away|" + (h or ""), (w != 1) if w is not None else None))
+        timeline[h].append((d, (0, a is not None, a or ""), w == 1 if w is not None else None))
+        timeline[a].append((d, (1, h is not None, h or ""), (w != 1) if w is not None else None))
     want = {}
     for team, games in timeline.items():
         best = run = 0
