@@ -19,6 +19,7 @@ from setpoint.session import work_folder
 from setpoint.sources.csv_files import read_report, read_team_table, write_report
 from setpoint.sources.folders import is_complete
 from setpoint.streaming import feed as S
+from setpoint.streaming.confirmations import confirmed_results
 from setpoint.streaming.update_log import UpdateLog
 
 
@@ -78,6 +79,14 @@ def stream_points_by_set(spark: SparkSession, set_feed_path: str, work: str | No
     return S.run_update_job(spark, updates, ["Team", "Set_No"], f"{folder}/log", f"{folder}/checkpoint")
 
 
+def live_match_reports(spark: SparkSession, feed_path: str, set_feed_path: str, work: str | None = None) -> DataFrame:
+    """Each match result once, with the sets reported shortly before it and whether they agree."""
+    folder = _work(spark, work, "live_match_reports")
+    sets = S.read_feed_stream(spark, set_feed_path, schema=SET_FEED_SCHEMA)
+    reports = confirmed_results(S.read_feed_stream(spark, feed_path), sets)
+    return S.run_append_job(spark, reports, f"{folder}/out", f"{folder}/checkpoint")
+
+
 def stream_hourly_arrivals(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:
     """Files and result rows received per UTC hour: the closed hours emitted so far and the hour still open."""
     folder = _work(spark, work, "stream_hourly")
