@@ -25,8 +25,8 @@ REPORTED = ", ".join([
 SETS = f"array<struct<{', '.join(f'{c}: int' for c in SET)}>>"
 
 
-def _numbers(row: dict, columns: list[str]) -> list[int | None]:
-    return [None if pd.isna(row[c]) else int(row[c]) for c in columns]
+def _number(value: float | None) -> int | None:
+    return None if pd.isna(value) else int(value)
 
 
 def _null_first(numbers: list[int | None]) -> list[tuple]:
@@ -36,22 +36,24 @@ def _null_first(numbers: list[int | None]) -> list[tuple]:
 def _report(match: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Report the new results of one match, in the order of arrival."""
     sets, reported = json.loads(state.get[0]) if state.exists else ([], [])
-    # Sets come before results that arrive at the same time.
-    arrived = pd.concat(parts).sort_values(["received_at", "Is_Result"]).to_dict("records")
-    rows, span = [], pd.Timedelta(hours=HOURS_BEFORE).value
-    for row in arrived:
-        now = row["received_at"].value
-        if not row["Is_Result"]:
-            sets.append([now, _numbers(row, SET)])
-        elif (result := _numbers(row, RESULT)) not in reported:
+    # A call handles a few rows, for which plain lists are far quicker than pandas operations.
+    rows = [row for part in parts for row in zip(*(part[c].tolist() for c in ["received_at", "Is_Result", *RESULT, *SET]))]
+    rows.sort(key=lambda row: row[:2])  # sets come before results that arrive at the same time
+    new, span = [], pd.Timedelta(hours=HOURS_BEFORE).value
+    for received_at, is_result, *numbers in rows:
+        now, numbers = received_at.value, [_number(n) for n in numbers]
+        result, one_set = numbers[:len(RESULT)], numbers[len(RESULT):]
+        if not is_result:
+            sets.append([now, one_set])
+        elif result not in reported:
             reported.append(result)
             recent = {json.dumps(one): one for at, one in sets if now - span <= at <= now}
             ordered = sorted(recent.values(), key=_null_first)
-            rows.append((*match, *result, row["received_at"], json.dumps([dict(zip(SET, one)) for one in ordered])))
-    latest = arrived[-1]["received_at"].value
+            new.append((*match, *result, received_at, json.dumps([dict(zip(SET, one)) for one in ordered])))
+    latest = rows[-1][0].value
     state.update((json.dumps([[one for one in sets if one[0] >= latest - span], reported]),))
-    report = pd.DataFrame(rows, columns=[*MATCH, *RESULT, "First_Received_At", "Sets"])
-    yield report.astype({c: "Int32" for c in RESULT})
+    if new:
+        yield pd.DataFrame(dict(zip([*MATCH, *RESULT, "First_Received_At", "Sets"], map(list, zip(*new)))), dtype=object)
 
 
 def confirmed_results(results: DataFrame, sets: DataFrame) -> DataFrame:
