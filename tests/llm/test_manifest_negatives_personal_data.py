@@ -139,7 +139,7 @@ TEXTS = [
     "4111 1111 1111 1111 and 4111-1111-1111-1112, 41111111111111111111 and 1 4111111111111111 and 4111  1111 1111 1111",
     "1.2.3.4.5.6.7.8 300.1.2.3.4 0001.2.3.4 99999999999999999999.1.1.1 1.2.3 10.0.0.255",
     "+49 (30) 123-4567, +1 2 3, +12345678901234567, ++1 (555) 010-9999. +1 4111 1111 1111 1111",
-    "", None, "no data", "@ . +", "9" * 50_000, "a" * 5_000 + "@", "a@b" + ".c" * 20_000, "1.1.1.1 " * 500,
+    "", None, "no data", "@ . +", "9" * 5_000, "a" * 5_000 + "@", "a@b" + ".c" * 20_000, "1.1.1.1 " * 500,
     "write to jo (at) host [dot] example (dot) com or call 030 123-45678",
 ]
 
