@@ -10,11 +10,17 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import struct
 from functools import cache
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Texts of these characters have the same lower case in Python and in the tokenizers library.
+COMMON_TEXT = re.compile(r"[\x00-\xff\u2010-\u2027]*")
+PLAIN_WORD = re.compile(r"[a-zß-öø-ÿ]+")
+# ASCII punctuation right behind a letter or digit; an apostrophe can belong to the word.
+PUNCTUATION_BEHIND = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[a-zß-öø-ÿ0-9].)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,50 +46,54 @@ class WholeTextEncoder:
 
 
 class SpacedWordEncoder:
-    """Encodes for tokenizers that drop white space and never look across it.
+    """Encodes for tokenizers that drop white space, never look across it and ignore letter case.
 
     A text's ids are then the ids of its space-separated chunks in a row, so
-    each chunk is encoded once and remembered.  A word shares its ids between
-    spellings with other letter case or with punctuation behind it.  The memory
-    is emptied when it holds ``limit`` chunks.
+    each chunk is encoded once and remembered.  Texts without rare characters or
+    ``whole`` strings, which must not be cut, are first put in lower case and
+    their punctuation is set apart, so that few different chunks remain.  When
+    half of ``limit`` chunks are new, those not used since the last time are forgotten.
     """
 
-    def __init__(self, encode_batch, encode_plain_word, limit: int = 500_000) -> None:
+    def __init__(self, encode_batch, encode_plain_word, whole: list[str], limit: int = 400_000) -> None:
         self._encode_batch = encode_batch
         self._encode_plain_word = encode_plain_word
+        self._whole = [string.lower() for string in whole]
         self._limit = limit
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        return [
-            self._join(text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")) for text in texts
-        ]
+        return [self._join(self._chunks(text)) for text in texts]
+
+    def _chunks(self, text: str) -> list[str]:
+        if text.isascii() or COMMON_TEXT.fullmatch(text):
+            lower = text.lower()
+            if not any(string in lower for string in self._whole):
+                text = PUNCTUATION_BEHIND.sub(r" \g<0>", lower)
+        return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
     def _join(self, chunks: list[str]) -> bytes:
         known = self._known
         try:
             return b"".join([known[chunk] for chunk in chunks])
         except KeyError:
-            if len(known) > self._limit:
-                known.clear()
-                known[""] = b""
-            self._learn({chunk for chunk in chunks if chunk not in known})
+            if len(known) > self._limit // 2:
+                self._older, self._known = known, {"": b""}
+            self._learn({chunk for chunk in chunks if chunk not in self._known})
+            known = self._known
             return b"".join([known[chunk] for chunk in chunks])
 
     def _learn(self, chunks: set[str]) -> None:
-        known, other = self._known, []
+        known, older, other = self._known, self._older, []
         for chunk in chunks:
-            word = chunk.rstrip(".,;:!?")
-            if not (word.isascii() and word.isalpha()):
+            if chunk in older:
+                known[chunk] = older[chunk]
+            elif PLAIN_WORD.fullmatch(chunk):
+                known[chunk] = _packed(self._encode_plain_word(chunk))
+            else:
                 other.append(chunk)
-                continue
-            tail, lower = chunk[len(word):], word.lower()
-            if lower not in known:
-                known[lower] = _packed(self._encode_plain_word(lower))
-            if tail not in known:
-                known[tail] = _packed(self._encode_batch([tail])[0])
-            known[chunk] = known[lower] + known[tail]
         if other:
             known.update(zip(other, map(_packed, self._encode_batch(other))))
 
@@ -94,7 +104,7 @@ def _packed(ids: list[int]) -> bytes:
 
 def _ignores_white_space(spec: dict) -> bool:
     """Whether the tokenizer keeps only the matches of a pattern that cannot match or test
-    white space, ignores letter case, and hands plain lower-case words to its model as they are."""
+    white space, ignores letter case, and hands the bytes of lower-case words to its model."""
     normalizer = spec.get("normalizer") or {}
     if "Lowercase" not in [step.get("type") for step in normalizer.get("normalizers", [normalizer])]:
         return False
@@ -108,16 +118,15 @@ def _ignores_white_space(spec: dict) -> bool:
     return not any(part in pattern for part in (" ", r"\s", r"\S", "(?", "[^", "."))
 
 
-@cache
 def _library_calls(path: str) -> tuple:
-    """How to encode a batch of texts and, where chunks can be encoded apart, a plain lower-case word."""
+    """How to encode a batch of texts and, where chunks can be encoded apart, a plain lower-case word; the added tokens."""
     if path.endswith(".model"):
         import sentencepiece
 
         pieces = sentencepiece.SentencePieceProcessor(model_file=path)
-        return lambda texts: pieces.encode(texts, num_threads=1), None
+        return lambda texts: pieces.encode(texts, num_threads=1), None, []
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -128,15 +137,23 @@ def _library_calls(path: str) -> tuple:
 
     with open(path, encoding="utf-8") as file:
         spaced = _ignores_white_space(json.load(file))
-    model = tokenizer.model
-    return encode_batch, (lambda word: [token.id for token in model.tokenize(word)]) if spaced else None
+    model, to_bytes = tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    # The model spells a letter as one character for each of its UTF-8 bytes.
+    spelling = {code: to_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1)}
+
+    def encode_plain_word(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word if word.isascii() else word.translate(spelling))]
 
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return encode_batch, encode_plain_word if spaced else None, added
 
+
+@cache
 def load_encoder(path: str) -> WholeTextEncoder | SpacedWordEncoder:
-    """A new encoder of a tokenizer file, without begin, end or other added tokens.
+    """The encoder of a tokenizer file, without begin, end or other added tokens.
 
     Strings that name special tokens are handled inside texts as the library does
-    by default.  What an encoder remembers goes with it; the file is read once.
+    by default.  All tasks of a worker process share the encoder and what it remembers.
     """
-    encode_batch, encode_plain_word = _library_calls(path)
-    return SpacedWordEncoder(encode_batch, encode_plain_word) if encode_plain_word else WholeTextEncoder(encode_batch)
+    encode_batch, encode_plain_word, added = _library_calls(path)
+    return SpacedWordEncoder(encode_batch, encode_plain_word, added) if encode_plain_word else WholeTextEncoder(encode_batch)

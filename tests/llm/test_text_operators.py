@@ -101,11 +101,20 @@ def test_encoders_equal_the_library(name):
     path = tokenizer_path(name)
     tokenizer = Tokenizer.from_file(path)
     odd = ["", "  ", "a.b's,C'S Σας ΑΣ. <|endoftext|> <|ENDOFTEXT|>x İ é x\x85z\x1cq 12,3. 'S ...'s A.. b!?", " a b"]
+    odd += ["It's 5's 12.5 (A),'S b'LL. x—,y ÄÖÜ×ß÷ÿ!? µª «É».", "<|ENDOFTEXT|> A, <|endoftext|>. B", "I\u0307 e\u0301, ΑΣ, K"]
     texts = odd + [t or "" for _, t, _ in ROWS]
     want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert load_encoder(path).encode(texts) == want
 
 
+def test_forgotten_words_are_encoded_again():
+    encoder = load_encoder(tokenizer_path(WORD_TOKENIZER))
+    small = type(encoder)(encoder._encode_batch, encoder._encode_plain_word, [], limit=8)
+    texts = [" ".join(prose(5)) for _ in range(50)]
+    assert small.encode(texts) == encoder.encode(texts)
+    assert len(small._known) <= 16
+
+
 def test_tokenizers_that_keep_capitals(tmp_path):
     with open(tokenizer_path(WORD_TOKENIZER), encoding="utf-8") as file:
         spec = json.load(file) | {"normalizer": None}
