@@ -1,7 +1,8 @@
 """Near-duplicate embeddings through an inverted file with product quantisation.
 
 Vectors are scaled to length 1, so a cosine of at least t is a distance of at
-most sqrt(2 - 2t), the search radius.  Distances to quantised vectors are
+most sqrt(2 - 2t), the search radius.  Distances from a query to quantised
+vectors are added up from tables of its products with the centres.  They are
 compared with the radius plus the vector's own quantisation error, and every
 list that can hold a vector within the radius is probed, so no link is missed.
 Where vectors form no clusters that is most lists, and the comparisons grow with
@@ -51,20 +52,33 @@ class Quantizer:
         parts = np.array_split(np.arange(sample.shape[1]), max(1, sample.shape[1] // 4))
         self.parts = [(part, _centres(residuals[:, part], min(CODES, len(sample)))) for part in parts]
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, codes, distance to its quantised form and distance to the list's centre."""
+    def encode(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        """Each vector's list and codes.
+
+        Also the square of its quantised form's length, its distance to that form
+        (error) and to the list's centre (distance).
+        """
         member = _nearest(vectors, self.lists)
         residuals = vectors - self.lists[member]
         codes = np.stack([_nearest(residuals[:, part], book) for part, book in self.parts], axis=1).astype(np.uint8)
-        errors = sum(((residuals[:, p] - book[codes[:, i]]) ** 2).sum(1) for i, (p, book) in enumerate(self.parts))
-        return member, codes, np.sqrt(errors), np.linalg.norm(residuals, axis=1)
+        quantised = self.lists[member]
+        for i, (part, book) in enumerate(self.parts):
+            quantised[:, part] += book[codes[:, i]]
+        return {
+            "list": member, "codes": codes, "square": (quantised**2).sum(1),
+            "error": np.linalg.norm(vectors - quantised, axis=1), "distance": np.linalg.norm(residuals, axis=1),
+        }
 
-    def decode(self, member: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The quantised vectors."""
-        vectors = self.lists[member]
+    def products(self, queries: np.ndarray, member: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The inner products of quantised vectors (rows), given by list and codes, with whole queries (columns).
+
+        They are sums of entries of one table for the lists and one for each codebook.
+        """
+        queries = queries.T.astype(np.float32)
+        found = (self.lists.astype(np.float32) @ queries)[member]
         for i, (part, book) in enumerate(self.parts):
-            vectors[:, part] += book[codes[:, i]]
-        return vectors
+            found += (book.astype(np.float32) @ queries[part])[codes[:, i]]
+        return found
 
     def probes(self, vectors: np.ndarray, radius: float, farthest: np.ndarray) -> np.ndarray:
         """Which lists (columns) can hold a vector within ``radius`` of each vector (rows).
@@ -124,14 +138,14 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, quantizer: Quantizer, mi
     radius = np.sqrt(2 - 2 * min_cosine)
     vectors, nodes, copies = _unit_vectors(index["vector"]), index["node"].to_numpy(), index["copies"].to_numpy()
     codes = np.stack([np.frombuffer(c, np.uint8) for c in index["codes"]])
-    quantised = quantizer.decode(index["list"].to_numpy(), codes).astype(np.float32)
+    member = index["list"].to_numpy()
     # |q - x|^2 <= reach^2 for a query q of length 1 is q.x >= (1 + |x|^2 - reach^2) / 2.
-    least = (1 + (quantised**2).sum(1) - (radius + index["error"].to_numpy()) ** 2) / 2 - SLACK
+    least = ((1 + index["square"] - (radius + index["error"]) ** 2) / 2 - SLACK).to_numpy(np.float32)
     asked, asking = _unit_vectors(queries["vector"]), queries["node"].to_numpy()
     group, rows = np.arange(len(index)), []
     for start in range(0, len(asked), ROWS):
         block = slice(start, start + ROWS)
-        close = asked[block].astype(np.float32) @ quantised.T >= least.astype(np.float32)
+        close = (quantizer.products(asked[block], member, codes) >= least[:, None]).T
         some = np.flatnonzero(close.any(axis=0))
         linked = close[:, some] & (asked[block] @ vectors[some].T >= min_cosine)
         linked &= asking[block, None] != nodes[some]
@@ -154,10 +168,10 @@ def _links(classes: DataFrame, min_cosine: float) -> DataFrame:
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            member, codes, error, distance = quantizer.encode(_unit_vectors(batch["vector"]))
-            yield batch.assign(list=member, codes=[c.tobytes() for c in codes], error=error, distance=distance)
+            encoded = quantizer.encode(_unit_vectors(batch["vector"]))
+            yield batch.assign(**encoded | {"codes": [c.tobytes() for c in encoded["codes"]]})
 
-    columns = "node long, vector array<double>, copies long, list long, codes binary, error double"
+    columns = "node long, vector array<double>, copies long, list long, codes binary, square double, error double"
     index = stored(classes.mapInPandas(assign, f"{columns}, distance double"), "vector-lists")
     # One row per list, so at most MAX_LISTS.
     lists = index.groupBy("list").agg(F.count(F.lit(1)).alias("size"), F.max("distance").alias("farthest")).toPandas()
