@@ -14,7 +14,7 @@ from setpoint.llm.quality import fit_quality, score_quality
 from setpoint.llm.tokenizing import BYTE_TOKENIZER, tokenizer_path
 from setpoint.llm.toxicity import fit_toxicity
 from setpoint.llm.url_rules import PAGE_URL_VERDICTS_SQL, judge_urls, page_url_verdicts
-from setpoint.llm.vector_duplicates import near_duplicate_vectors
+from setpoint.llm.vector_duplicates import Quantizer, near_duplicate_vectors
 
 DRAW = np.random.default_rng(5)
 
@@ -140,3 +140,16 @@ def test_page_verdicts_equal_sql(spark, scale):
     con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{folder}/pages.parquet')")
     want = con.execute(PAGE_URL_VERDICTS_SQL).fetchall()
     assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in page_url_verdicts(spark, folder).collect())
+
+
+def test_table_distances_stay_within_the_quantisation_error():
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(300, 10))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    quantizer = Quantizer(vectors[:200], 12)
+    encoded = quantizer.encode(vectors)
+    products = quantizer.products(vectors, encoded["list"], encoded["codes"])
+    table = np.sqrt(np.maximum(1 + encoded["square"][:, None] - 2 * products, 0))
+    exact = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    assert (np.abs(table - exact) <= encoded["error"][:, None] + 1e-3).all()
+    assert encoded["error"].mean() < 0.5
