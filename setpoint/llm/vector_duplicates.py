@@ -72,12 +72,18 @@ class Quantizer:
     def products(self, queries: np.ndarray, member: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The inner products of quantised vectors (rows), given by list and codes, with whole queries (columns).
 
-        They are sums of entries of one table for the lists and one for each codebook.
+        They are sums of entries of one table for the lists and one for each codebook,
+        added up for ROWS vectors at a time, which stay in the processor's cache.
         """
         queries = queries.T.astype(np.float32)
-        found = (self.lists.astype(np.float32) @ queries)[member]
-        for i, (part, book) in enumerate(self.parts):
-            found += (book.astype(np.float32) @ queries[part])[codes[:, i]]
+        lists = self.lists.astype(np.float32) @ queries
+        tables = [book.astype(np.float32) @ queries[part] for part, book in self.parts]
+        found = np.empty((len(member), queries.shape[1]), np.float32)
+        for start in range(0, len(member), ROWS):
+            some = slice(start, start + ROWS)
+            found[some] = lists[member[some]]
+            for table, column in zip(tables, codes[some].T):
+                found[some] += table[column]
         return found
 
     def probes(self, vectors: np.ndarray, radius: float, farthest: np.ndarray) -> np.ndarray:
