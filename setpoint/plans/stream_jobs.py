@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from setpoint.plans.export_jobs import csv_match_records, league_table_export
 from setpoint.schema import FEED_SCHEMA, SET_FEED_SCHEMA
@@ -19,7 +20,7 @@ from setpoint.session import work_folder
 from setpoint.sources.csv_files import read_report, read_team_table, write_report
 from setpoint.sources.folders import is_complete
 from setpoint.streaming import feed as S
-from setpoint.streaming.confirmations import confirmed_results
+from setpoint.streaming.confirmations import REPORT, confirmed_results
 from setpoint.streaming.update_log import UpdateLog
 
 
@@ -82,9 +83,18 @@ def stream_points_by_set(spark: SparkSession, set_feed_path: str, work: str | No
 def live_match_reports(spark: SparkSession, feed_path: str, set_feed_path: str, work: str | None = None) -> DataFrame:
     """Each match result once, with the sets reported shortly before it and whether they agree."""
     folder = _work(spark, work, "live_match_reports")
-    sets = S.read_feed_stream(spark, set_feed_path, schema=SET_FEED_SCHEMA)
-    reports = confirmed_results(S.read_feed_stream(spark, feed_path), sets)
-    return S.run_append_job(spark, reports, f"{folder}/out", f"{folder}/checkpoint")
+    reports = UpdateLog(f"{folder}/log", S.DEDUP_KEY, StructType.fromDDL(REPORT))
+
+    def report(changed: DataFrame, batch_id: int) -> None:
+        # The sets are taken in here, after the batch's results have been listed, so none sent before a result is missed.
+        sets = S.run_append_job(
+            spark, S.read_feed_stream(spark, set_feed_path, schema=SET_FEED_SCHEMA), f"{folder}/sets", f"{folder}/sets-checkpoint"
+        )
+        reports.record(confirmed_results(changed.where("Is_New"), sets), batch_id)
+
+    updates = S.feed_dedup_updates(S.read_feed_stream(spark, feed_path))
+    S.write_update_log(updates, reports, f"{folder}/checkpoint", record=report).awaitTermination()
+    return reports.current(spark)
 
 
 def stream_hourly_arrivals(spark: SparkSession, feed_path: str, work: str | None = None) -> DataFrame:

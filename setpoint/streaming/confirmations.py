@@ -1,78 +1,40 @@
-"""Match results from the feed, each with the sets reported shortly before it.
-
-Both feeds go through one stateful step per match.  Its state holds the sets of
-the last hours and the results reported so far, so a result that is delivered
-again, or after a restart, is not reported twice.
-"""
+"""Match results from the feed, each with the sets reported shortly before it."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MATCH = ["Date", "HomeTeam", "AwayTeam"]
 RESULT = ["T1_Score", "T2_Score", "T1_Sum", "T2_Sum", "Winner"]
 SET = ["Set_No", "T1_Points", "T2_Points"]
 HOURS_BEFORE = 3
-REPORTED = ", ".join([
-    *[f"{c} string" for c in MATCH], *[f"{c} int" for c in RESULT], "First_Received_At timestamp", "Sets string",
-])
 SETS = f"array<struct<{', '.join(f'{c}: int' for c in SET)}>>"
-
-
-def _number(value: float | None) -> int | None:
-    return None if pd.isna(value) else int(value)
-
-
-def _null_first(numbers: list[int | None]) -> list[tuple]:
-    return [(n is not None, n or 0) for n in numbers]
-
-
-def _report(match: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report the new results of one match, in the order of arrival."""
-    sets, reported = json.loads(state.get[0]) if state.exists else ([], [])
-    # A call handles a few rows, for which plain lists are far quicker than pandas operations.
-    rows = [row for part in parts for row in zip(*(part[c].tolist() for c in ["received_at", "Is_Result", *RESULT, *SET]))]
-    rows.sort(key=lambda row: row[:2])  # sets come before results that arrive at the same time
-    new, span = [], pd.Timedelta(hours=HOURS_BEFORE).value
-    for received_at, is_result, *numbers in rows:
-        now, numbers = received_at.value, [_number(n) for n in numbers]
-        result, one_set = numbers[:len(RESULT)], numbers[len(RESULT):]
-        if not is_result:
-            sets.append([now, one_set])
-        elif result not in reported:
-            reported.append(result)
-            recent = {json.dumps(one): one for at, one in sets if now - span <= at <= now}
-            ordered = sorted(recent.values(), key=_null_first)
-            new.append((*match, *result, received_at, json.dumps([dict(zip(SET, one)) for one in ordered])))
-    latest = rows[-1][0].value
-    state.update((json.dumps([[one for one in sets if one[0] >= latest - span], reported]),))
-    if new:
-        yield pd.DataFrame(dict(zip([*MATCH, *RESULT, "First_Received_At", "Sets"], map(list, zip(*new)))), dtype=object)
+REPORT = ", ".join([
+    *[f"{c} string" for c in MATCH], *[f"{c} int" for c in RESULT],
+    "First_Received_At timestamp", f"Sets {SETS}", "Confirmed boolean",
+])
 
 
 def confirmed_results(results: DataFrame, sets: DataFrame) -> DataFrame:
-    """Join the stream of match results with that of single sets.
+    """Attach to each distinct result the sets of its match, and whether they give its set score.
 
-    Each distinct result is reported once, with the distinct sets of its match that
-    arrived in the HOURS_BEFORE hours up to its first arrival, and with Confirmed:
-    whether these sets give its set score.  Texts are compared exactly, and NULL
-    equals NULL.  A result without sets is reported too.
+    ``results`` has one row per result with its First_Received_At; ``sets`` are rows
+    of the set feed.  The distinct sets that arrived in the HOURS_BEFORE hours up to
+    that time count.  Texts are compared exactly, and NULL equals NULL.  A result
+    without sets is kept.
     """
-    both = results.select(*MATCH, "received_at", *RESULT, F.lit(True).alias("Is_Result")).unionByName(
-        sets.select(*MATCH, "received_at", *SET, F.lit(False).alias("Is_Result")), allowMissingColumns=True
+    both = results.select(*MATCH, *RESULT, "First_Received_At", F.lit(True).alias("_is_result")).unionByName(
+        sets.select(*MATCH, F.col("received_at").alias("First_Received_At"), F.struct(*SET).alias("_set"), F.lit(False).alias("_is_result")),
+        allowMissingColumns=True,
     )
-    reported = both.groupBy(*MATCH).applyInPandasWithState(
-        _report, REPORTED, "seen string", "append", GroupStateTimeout.NoTimeout
-    ).withColumn("Sets", F.from_json("Sets", SETS))
+    # Sets that arrive at the same time as the result are in its range too.
+    arrived = Window.partitionBy(*MATCH).orderBy(F.unix_micros("First_Received_At"))
+    recent = arrived.rangeBetween(-HOURS_BEFORE * 3_600_000_000, Window.currentRow)
+    reports = both.withColumn("Sets", F.sort_array(F.collect_set("_set").over(recent))).where("_is_result")
 
     def won(own: str, other: str):
         return F.size(F.filter("Sets", lambda one: one[own] > one[other]))
 
     agree = (won("T1_Points", "T2_Points") == F.col("T1_Score")) & (won("T2_Points", "T1_Points") == F.col("T2_Score"))
-    return reported.withColumn("Confirmed", F.coalesce(agree, F.lit(False)))
+    return reports.select(*MATCH, *RESULT, "First_Received_At", "Sets", F.coalesce(agree, F.lit(False)).alias("Confirmed"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from setpoint.plans import stream_jobs
 from setpoint.schema import FEED_SCHEMA, SET_FEED_SCHEMA
 from setpoint.session import work_folder
-from setpoint.streaming.confirmations import MATCH, RESULT, SET
+from setpoint.streaming.confirmations import MATCH, RESULT, SET, confirmed_results
 from setpoint.streaming.feed import FEED_CSV_OPTIONS
 from tests.conftest import sf_dir
 
@@ -45,3 +45,19 @@ def test_reports_equal_plain_python_across_a_restart(spark, sf):
     want = plain_reports([r.asDict() for r in results.collect()], [r.asDict() for r in sets.collect()])
     assert sorted(rows, key=str) == want
     assert 0 < sum(r[-1] for r in want) < len(want)
+
+
+def test_sets_are_attached_to_stored_results_for_all_matches_at_once(spark):
+    # Made-up results and sets: match A has a set at the first counted moment and one just too early.
+    at = dt.datetime(2024, 1, 1, 12)
+    results = spark.createDataFrame(
+        [("1", "A", None, 1, 0, 25, 20, 1, at), ("1", "B", None, 1, 0, 25, 20, 1, at)],
+        "Date string, HomeTeam string, AwayTeam string, T1_Score int, T2_Score int, T1_Sum int, T2_Sum int, Winner int, "
+        "First_Received_At timestamp",
+    )
+    sets = spark.createDataFrame(
+        [(at - dt.timedelta(hours=3), "1", "A", None, 1, 25, 20), (at - dt.timedelta(hours=3, microseconds=1), "1", "A", None, 2, 25, 20)],
+        "received_at timestamp, Date string, HomeTeam string, AwayTeam string, Set_No int, T1_Points int, T2_Points int",
+    )
+    got = {r.HomeTeam: ([tuple(one) for one in r.Sets], r.Confirmed) for r in confirmed_results(results, sets).collect()}
+    assert got == {"A": ([(1, 25, 20)], True), "B": ([], False)}
