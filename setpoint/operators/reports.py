@@ -23,6 +23,7 @@ from setpoint.functions import (
 )
 from setpoint.operators.appearances import AWAY, HOME, appearances, side_values
 from setpoint.schema import MATCH_COLUMNS, PERCENT_COLUMNS, SCALED_COLUMNS, SIDE_STATS
+from setpoint.session import stored
 
 
 def _count_if(test: Column) -> Column:
@@ -322,10 +323,29 @@ def head_to_head(matches: DataFrame, home_flag: int = 1, by: tuple[str, ...] = (
 
 # -- data quality ----------------------------------------------------------
 
+# Up to this many hashes of repeated rows are sent to every task.
+BROADCAST_HASHES = 5_000_000
+
+
+def _split_repeated(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that can have an equal row, and all others, which have none.
+
+    Equal rows have equal hashes.  Only the hashes are shuffled to count them, so
+    rows of 44 columns move only where they may repeat each other.
+    """
+    rows = matches.select(*MATCH_COLUMNS, F.xxhash64(*MATCH_COLUMNS).alias("_hash"))
+    repeated = stored(
+        rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash"), "repeated-rows"
+    )
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    return tuple(rows.join(repeated, "_hash", how).select(*MATCH_COLUMNS) for how in ("left_semi", "left_anti"))
+
+
 def duplicate_match_rows(matches: DataFrame) -> DataFrame:
     """Groups of rows equal in all 44 columns (NULL equal to NULL), with their size, when repeated."""
     return (
-        matches.groupBy(*MATCH_COLUMNS)
+        _split_repeated(matches)[0].groupBy(*MATCH_COLUMNS)
         .agg(F.count(F.lit(1)).cast("bigint").alias("Copies"))
         .where(F.col("Copies") >= 2)
     )
@@ -333,7 +353,8 @@ def duplicate_match_rows(matches: DataFrame) -> DataFrame:
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
     """One row of each group of rows equal in all 44 columns."""
-    return matches.select(*MATCH_COLUMNS).dropDuplicates()
+    repeated, single = _split_repeated(matches)
+    return single.unionByName(repeated.dropDuplicates())
 
 
 def invalid_reason(home_team: str = "Team_1", away_team: str = "Team_2") -> Column:

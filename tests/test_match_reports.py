@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from setpoint.operators import reports
 from setpoint.plans import match_reports as jobs
 from setpoint.plans import match_reports_sql as sql
+from setpoint.schema import MATCH_SCHEMA
 from tests.conftest import assert_same_rows, duck_for, duck_rows, sf_dir, spark_rows
 
 CASES = [
@@ -69,3 +72,17 @@ def test_seed_left_join_totals(spark, sf):
     folder = sf_dir(sf)
     got = spark_rows(feed_reports.seed_left_join_totals(spark, folder))
     assert_same_rows(got, duck_rows(duck_for(folder), feed_reports.SEED_LEFT_JOIN_TOTALS_SQL))
+
+
+def test_only_rows_that_may_repeat_each_other_are_grouped_whole(spark):
+    # Made-up rows: one pair of copies, and two rows that differ only in which column is NULL.
+    rows = [("1", "A", "B", 3, None), ("1", "A", "B", 3, None), ("2", "A", "B", 3, None), ("2", "A", "B", None, 3)]
+    rows += [(str(n), "C", "D", 3, 0) for n in range(3, 50)]
+    named = spark.createDataFrame(rows, "Date string, Team_1 string, Team_2 string, T1_Score int, T2_Score int")
+    matches = named.select(*[
+        (F.col(f.name) if f.name in named.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in MATCH_SCHEMA
+    ])
+    repeated, single = reports._split_repeated(matches)
+    assert repeated.count() + single.count() == len(rows) and single.count() >= 47
+    assert [(r.Date, r.Copies) for r in reports.duplicate_match_rows(matches).collect()] == [("1", 2)]
+    assert reports.distinct_matches(matches).count() == len(rows) - 1
