@@ -86,9 +86,13 @@ def season_records(matches: DataFrame) -> DataFrame:
     figures = {name: side_values(name) for name in stats} | {"Opponent": (team_key("Team_2"), team_key("Team_1"))}
     dated = with_season(matches).where(F.col("Match_Date").isNotNull())
     sides = appearances(dated, measures=False, extra=figures, keep=["Season", "Match_Date"]).where(F.col("Team").isNotNull())
-    rows = sides.select("Season", "Match_Date", "Team", "Opponent", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("Statistic"), F.col(name).alias("Value")) for name in stats
-    ]))).where(F.col("Value").isNotNull())
+    # One row per season; only appearances that reach a record go on.
+    highest = sides.groupBy(F.col("Season").alias("_season")).agg(*[F.max(name).alias(f"_{name}") for name in stats])
+    rows = sides.join(F.broadcast(highest), F.col("Season") == F.col("_season")).select(
+        "Season", "Match_Date", "Team", "Opponent", F.inline(F.filter(F.array(*[
+            F.struct(F.lit(name).alias("Statistic"), F.col(name).alias("Value"), F.col(f"_{name}").alias("_highest")) for name in stats
+        ]), lambda one: one["Value"] == one["_highest"]))
+    )
     # First per team, so that the teams holding a record can be counted from one row each.
     earliest = F.struct((-F.col("Value").cast("long")).alias("Behind"), "Match_Date", F.col("Opponent").isNull().alias("Unnamed"), "Opponent")
     best = rows.groupBy("Season", "Statistic", "Team").agg(F.min(earliest).alias("_best"))

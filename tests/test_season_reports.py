@@ -59,3 +59,8 @@ def test_statistic_that_never_varies_has_no_correlation(spark):
     assert len(got) == 19 and got["Srv_Eff"].Matches == 3 and got["Srv_Eff"].Correlation is None
     assert got["BP"].Correlation == pytest.approx(-0.9990, abs=1e-3) and got["Srv_Ace"].Matches == 0
     assert len(reports.winning_factors(matches(spark, [])).collect()) == 19
+
+
+def test_only_appearances_that_reach_a_record_are_compared_by_team(spark):
+    plan = jobs.season_records(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in plan  # with the highest figures of each season
