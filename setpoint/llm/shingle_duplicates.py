@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from setpoint.llm.text_batches import map_texts
 from setpoint.operators.graph import connected_components
-from setpoint.session import stored
+from setpoint.session import sent_if_short, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -244,7 +244,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     wanted = known.join(cells.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("digest").alias("digest"))
     wanted = stored(wanted, "shingle-candidates")
-    wanted_texts = texts.select("digest", "text").join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
+    wanted_texts = texts.select("digest", "text").join(sent_if_short(wanted), "digest").groupBy("node").agg(F.first("text").alias("text"))
     sets = stored(map_texts(wanted_texts, lambda: _packed_sets, "shingles binary"), "shingle-sets")
     ends = F.explode(F.array("first", "last"))
     # Sets that share fewer bands with a leader are hardly similar to it; the second search finds the others' links.
@@ -292,14 +292,16 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = _grouped(docs)
     smallest = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     first = groups.where(F.col("component").isNotNull()).groupBy("component").agg(F.min(smallest).alias("kept")).select("kept.*")
+    # The same three keys serve the join and the removal of repeated rows, so the texts are shuffled once.
+    key = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_unnamed": F.col("doc_id").isNull()}
     kept = stored(
-        first.select("doc_id", "digest").union(groups.where(F.col("component").isNull()).select("doc_id", "digest")).distinct()
-        .select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest")),
+        first.select("doc_id", "digest").union(groups.where(F.col("component").isNull()).select("doc_id", "digest"))
+        .withColumns(key).select(*key, F.col("digest").alias("_digest")).distinct(),
         "documents-kept",
     )
-    keyed = docs.withColumn("_digest", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    keyed = docs.withColumns(key | {"_digest": F.xxhash64("text")})
+    names = [*key, "_digest"]
+    return keyed.join(kept, names, "left_semi").dropDuplicates(names).drop(*names)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

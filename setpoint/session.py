@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # partition counts from run-time sizes and splits skewed partitions.
@@ -79,3 +80,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+SHORT_ROWS = 3_000_000
+
+
+def sent_if_short(pairs: DataFrame) -> DataFrame:
+    """Pairs of numbers to join with texts: sent to every task if there are at most SHORT_ROWS.
+
+    Then the texts stay where they are.  Longer lists are left to Spark, which shuffles both sides.
+    """
+    return F.broadcast(pairs) if pairs.count() <= SHORT_ROWS else pairs

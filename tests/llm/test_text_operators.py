@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from setpoint import session
 from setpoint.llm.benchmark_overlap import (
     benchmark_overlap, index_postings, is_contaminated, item_terms, proximity_matches, without_benchmark_texts,
 )
@@ -129,6 +130,13 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+@pytest.mark.parametrize(("limit", "sent"), [(1, False), (1000, True)])
+def test_short_lists_are_sent_to_the_texts(docs, monkeypatch, limit, sent):
+    monkeypatch.setattr(session, "SHORT_ROWS", limit)
+    joined = docs.join(session.sent_if_short(docs.select("doc_id").distinct()), "doc_id")
+    assert ("strategy=broadcast" in joined._jdf.queryExecution().toString()) == sent
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     sets = [shingles(t) for _, t, _ in ROWS]
     group = list(range(len(ROWS)))
