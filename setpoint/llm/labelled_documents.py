@@ -1,11 +1,13 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 20_000
+from setpoint.session import sent_if_short
+
+ROWS_PER_TASK = 100_000
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -13,16 +15,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, limit: int = SAMPLE) -> DataFrame:
-    """(text, label) of at most about ``limit`` labelled documents outside the held-out fold.
+def with_labels(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The rows of all labelled documents, with their ``label`` in the column label.
 
-    ``held_out`` is an expression on doc_id.  A document labelled more than once
-    takes the larger label.  Missing ids, labels and texts are left out.
+    A document labelled more than once takes the larger label.  Missing ids and labels are left out.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out)
-        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id")).limit(limit)
-    )
-    # At most ``limit`` rows of two numbers.
-    return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    return rows.join(sent_if_short(known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))), "doc_id")
+
+
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """Rows that a fit goes through many times, in tasks of about ROWS_PER_TASK rows."""
+    return rows.coalesce(max(2, count // ROWS_PER_TASK))

@@ -11,14 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setpoint.llm.labelled_documents import fold, labelled_sample
+from setpoint.llm.labelled_documents import fold, in_few_tasks, with_labels
+from setpoint.llm.numbering import numbered
 from setpoint.llm.text_batches import map_texts
+from setpoint.session import stored
 
 THRESHOLD = 0.7
-PAIRS = 100_000
+PARTNERS = 3
 LETTER, DIGIT, CAPITAL, SPACE, STOP, OTHER_MARK = range(1, 7)
 BYTE_CLASSES = np.zeros(256, np.uint8)
 BYTE_CLASSES[ord("a"):ord("z") + 1] = LETTER
@@ -62,45 +66,64 @@ class PreferenceModel:
         scaled = np.clip((features - mean) / scale, -5, 5)
         return np.hstack([scaled, scaled**2])
 
-    @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> PreferenceModel:
-        """Learn from ``pairs`` random pairs of a good and a bad document.
-
-        The cutoff is the quantile of the scores that leaves as large a share
-        above it as the labels call good.
-        """
-        mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
-        expanded, draw = cls.expand(features, mean, scale), np.random.default_rng(7)
-        good, bad = (draw.choice(np.flatnonzero(labels == label), pairs) for label in (1, 0))
-        difference = expanded[good] - expanded[bad]
-        weights = np.zeros(expanded.shape[1])
-        for _ in range(25):  # Newton steps on the penalised logistic loss of the differences
-            wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-            slope = difference.T @ wrong / pairs - penalty * weights
-            curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs
-            weights += np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
-        return cls(mean, scale, weights, float(np.quantile(expanded @ weights, 1 - labels.mean())))
-
     def score(self, features: np.ndarray) -> np.ndarray:
         """0 to 1; a document at the cutoff gets THRESHOLD."""
         above = self.expand(features, self.mean, self.scale) @ self.weights - self.cutoff
         return 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> PreferenceModel | None:
-    """Fit on at most SAMPLE labelled documents; a quarter of the ids is held out.
+def _expanded(features: Column, mean: np.ndarray, scale: np.ndarray) -> Column:
+    """``PreferenceModel.expand`` for a column of arrays."""
+    moments = F.array(*[F.struct(F.lit(float(m)).alias("mean"), F.lit(float(s)).alias("scale")) for m, s in zip(mean, scale)])
+    scaled = F.zip_with(features, moments, lambda x, m: F.greatest(F.lit(-5.0), F.least(F.lit(5.0), (x - m["mean"]) / m["scale"])))
+    return F.concat(scaled, F.transform(scaled, lambda x: x * x))
+
 
-    None if the labels are not of both kinds.
+def _preferences(rows: DataFrame, good: int, bad: int) -> DataFrame:
+    """Pairs (good, bad) of features: each document of the more frequent label with PARTNERS of the other.
+
+    The partners are taken in turn, so every document is in a pair.
     """
-    sample = labelled_sample(docs, labels, "quality", fold(F.col("doc_id"), 4) == 2)
+    many, few = (1, 0) if good >= bad else (0, 1)
+    placed = numbered(rows, "label", F.xxhash64("doc_id", "features"))
+    # A prime step, so that the partners of a document are not neighbours.
+    turn = F.explode(F.array(*[F.pmod(F.col("number") + 7919 * i, F.lit(min(good, bad))) for i in range(PARTNERS)]))
+    names = {1: "good", 0: "bad"}
+    asked = placed.where(F.col("label") == many).select(F.col("features").alias(names[many]), turn.alias("number"))
+    return asked.join(placed.where(F.col("label") == few).select("number", F.col("features").alias(names[few])), "number")
+
 
+def fit_quality(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3) -> PreferenceModel | None:
+    """Fit on all labelled documents except the quarter of the ids that is held out.
+
+    The cutoff leaves as large a share of the documents above it as the labels
+    call good.  None if the labels are not of both kinds.
+    """
     def build(texts: list[str | None]) -> dict[str, pa.Array]:
         return {"features": pa.array(list(_feature_matrix(texts)), pa.list_(pa.float64()))}
 
-    rows = map_texts(sample, lambda: build, "features array<double>").toPandas()
-    if rows["label"].nunique() < 2:
+    texts = docs.where(F.col("text").isNotNull() & (fold(F.col("doc_id"), 4) != 2)).select("doc_id", "text")
+    rows = stored(with_labels(map_texts(texts, lambda: build, "features array<double>"), labels, "quality"), "quality-features")
+    values = [F.col("features")[i] for i in range(len(text_features("")))]
+    good, bad, *moments = rows.agg(
+        F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") == 0, 1)), *map(F.avg, values), *map(F.stddev_pop, values)
+    ).first()
+    if not good or not bad:
         return None
-    return PreferenceModel.fit(np.stack(rows["features"]), rows["label"].to_numpy())
+    mean, scale = np.array(moments, float).reshape(2, -1)
+    scale += 1e-9
+    pairs = _preferences(rows.where(F.col("label").isin(0, 1)), good, bad)
+    difference = F.zip_with(_expanded(F.col("good"), mean, scale), _expanded(F.col("bad"), mean, scale), lambda a, b: a - b)
+    # Turning a difference and its label round leaves the loss as it is, and the regression sees both labels.
+    turned = pairs.select(difference.alias("d"), F.pmod(F.hash("good", "bad"), F.lit(2)).alias("label")).select(
+        array_to_vector(F.transform("d", lambda x: x * (2 * F.col("label") - 1))).alias("features"), F.col("label").cast("double")
+    )
+    regression = LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, tol=1e-9)
+    weights = regression.fit(in_few_tasks(turned, PARTNERS * max(good, bad))).coefficients.toArray()
+    products = F.zip_with(_expanded(F.col("features"), mean, scale), F.array(*[F.lit(float(w)) for w in weights]), lambda x, w: x * w)
+    # Halfway between the last document below the cutoff and the first one above it.
+    around = F.percentile_approx(F.aggregate(products, F.lit(0.0), lambda a, b: a + b), [(bad + i) / (good + bad) for i in (-0.5, 0.5)], 100_000)
+    return PreferenceModel(mean, scale, weights, float(np.mean(rows.where(F.col("label").isin(0, 1)).agg(around).first()[0])))
 
 
 def score_quality(docs: DataFrame, model: PreferenceModel | None, text: str = "text") -> DataFrame:

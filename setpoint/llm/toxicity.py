@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setpoint.llm.labelled_documents import fold, labelled_sample
+from setpoint.llm.labelled_documents import fold, in_few_tasks, with_labels
 from setpoint.llm.text_batches import map_texts
 from setpoint.session import cut
 
@@ -41,23 +41,25 @@ BYTE_CLASSES[ord("A"):ord("Z") + 1] = CAPITAL
 BYTE_CLASSES[[c for c in range(33, 127) if not chr(c).isalnum()]] = MARK
 
 
-def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE, min_documents: int = 5) -> dict[str, float]:
+def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE, min_documents: int = 5, min_share: float = 0.005) -> dict[str, float]:
     """The word beginnings that most set toxic documents apart, with their log odds (at most ``size``).
 
-    ``sample`` has the columns text and label.  A beginning counts once per document.
+    ``texts`` has the columns text and label.  A beginning counts once per document,
+    and must be in ``min_documents`` toxic documents and ``min_share`` of all of them:
+    a large corpus has any number of rare words that occur in toxic documents by chance.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     stems = F.array_distinct(F.flatten(F.transform(
         F.filter(words, lambda w: F.length(w) >= min(STEM_LENGTHS)),
         lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LENGTHS]),
     )))
-    totals = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    totals = texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = (totals[0] or 0) + 1, (totals[1] or 0) + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     found = (
-        sample.select("label", F.explode(stems).alias("stem")).groupBy("stem")
+        texts.select("label", F.explode(stems).alias("stem")).groupBy("stem")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(F.col("toxic") >= min_documents).select("stem", odds.alias("odds")).where("odds > 1.5")
+        .where(F.col("toxic") >= max(min_documents, min_share * toxic)).select("stem", odds.alias("odds")).where("odds > 1.5")
         .orderBy(F.col("odds").desc(), "stem").limit(size).collect()
     )
     return {row["stem"]: row["odds"] for row in found}
@@ -117,12 +119,14 @@ def add_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
 
 class ToxicityModel:
-    """A lexicon, boosted trees and a calibration, each fitted on its own part of a labelled sample."""
-
-    def __init__(self, sample: DataFrame) -> None:
-        parts = cut(sample.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
-        self.lexicon = learn_lexicon(parts.where("part < 2"))
-        rows = cut(add_features(parts.where("part >= 2").select("text", "label", "part"), self.lexicon).coalesce(2))
+    """A lexicon, boosted trees and a calibration, each fitted on its own part of the labelled documents."""
+
+    def __init__(self, texts: DataFrame, labels: DataFrame) -> None:
+        # Copies of a text are in the same part.
+        parts = texts.select("doc_id", "text", F.pmod(F.xxhash64("text"), F.lit(5)).alias("part"))
+        self.lexicon = learn_lexicon(with_labels(parts.where("part < 2"), labels, "toxic"))
+        rows = cut(with_labels(add_features(parts.where("part >= 2"), self.lexicon), labels, "toxic"))
+        rows = in_few_tasks(rows, rows.count())
         both = [r["label"] for r in rows.where("part < 4").select("label").distinct().collect()]
         self.trees = self.calibration = None
         if len(both) == 2:
@@ -155,8 +159,8 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most SAMPLE labelled documents; a third of the ids is held out."""
-    return ToxicityModel(labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), 3) == 1))
+    """Fit on all labelled documents except the third of the ids that is held out."""
+    return ToxicityModel(docs.where(F.col("text").isNotNull() & (fold(F.col("doc_id"), 3) != 1)), labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

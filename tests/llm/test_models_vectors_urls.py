@@ -52,6 +52,17 @@ def test_quality_separates_repetition(spark):
     assert fit_quality(docs, labels.limit(0)) is None and score_quality(docs, None).count() == 602
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    docs, labels = labelled(spark, lambda t: (t[:20] + " | ") * 12, "quality", 0)
+    copies = spark.range(60).withColumnRenamed("id", "copy")
+    many = docs.where("doc_id < 600").crossJoin(copies).withColumn("doc_id", F.col("doc_id") + 1000 * F.col("copy"))
+    marks = labels.where("quality is not null").crossJoin(copies).withColumn("doc_id", F.col("doc_id") + 1000 * F.col("copy"))
+    # 36,000 documents, of which those outside the held-out quarter count.
+    counted = many.join(marks.where("doc_id is not null"), "doc_id").where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
+    words = counted.agg(F.avg(F.log1p(F.size(F.split(F.trim("text"), r"\s+"))))).first()[0]
+    assert fit_quality(many, marks).mean[6] == pytest.approx(words, rel=1e-9)
+
+
 def test_vectors_equal_brute_force(spark):
     centres = DRAW.standard_normal((12, 16))
     vectors = [(i, (centres[i % 12] + 0.15 * DRAW.standard_normal(16)).tolist()) for i in range(200)]
