@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from setpoint.functions import match_date, team_key
 from setpoint.operators.graph import connected_groups
-from setpoint.session import cut
+from setpoint.session import cut, stored
 
 
 def rated_games(matches: DataFrame) -> DataFrame:
@@ -89,11 +89,14 @@ def massey_ratings(matches: DataFrame, tolerance: float = 1e-12) -> DataFrame:
 
 
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
+GAMES_AT_ONCE = 4_000_000
+BEFORE = -(2**31)  # the "day" of ratings carried over, before every real one
 
 
 def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Elo over games sorted by group of teams and day.
 
+    A row of the day BEFORE gives a team's rating so far: the team as home, its rating as home_won.
     Holds the ratings of one group and the changes of one day, never the games of either.
     """
     current, rating, change = (None, None), defaultdict(lambda: ELO_START), defaultdict(float)
@@ -104,7 +107,7 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         change.clear()
 
     def close_group() -> pd.DataFrame:
-        ratings = pd.DataFrame({"Team": list(rating), "Rating": list(rating.values())})
+        ratings = pd.DataFrame({"Group_Team": current[0], "Team": list(rating), "Rating": list(rating.values())})
         rating.clear()
         return ratings
 
@@ -115,6 +118,9 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if group != current[0] and rating:
                     yield close_group()
                 current = (group, day)
+            if day == BEFORE:
+                rating[home] = home_won
+                continue
             expected = 1.0 / (1.0 + 10.0 ** ((rating[away] - rating[home]) / ELO_SCALE))
             gain = ELO_K * (home_won - expected) * n
             change[home] += gain
@@ -124,14 +130,27 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield close_group()
 
 
-def elo_ratings(matches: DataFrame, home_flag: int = 1) -> DataFrame:
+def _spans(per_day: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """Cut (day, games) in day order into spans (first day, last day) of at most ``size`` games, or of one day."""
+    spans, games = [], 0
+    for day, n in per_day:
+        if spans and games + n <= size:
+            spans[-1], games = (spans[-1][0], day), games + n
+        else:
+            spans.append((day, day))
+            games = n
+    return spans
+
+
+def elo_ratings(matches: DataFrame, home_flag: int = 1, games_at_once: int = GAMES_AT_ONCE) -> DataFrame:
     """Elo rating of every team after all dated matches, processed day by day.
 
     Matches of one day all use the ratings at the start of that day.  Every
     rating depends on the day before, so the games of a connected group of
-    teams are read in day order by one task, which keeps no more than the
-    group's ratings; Spark sorts the games, on disk where needed, and groups
-    run in parallel.  Returns (Team, Rating, Matches).
+    teams are read in day order by one task at a time, and groups run in
+    parallel.  Each step takes the days of about ``games_at_once`` games and
+    starts from the ratings of the step before, so no task sorts more than that.
+    Returns (Team, Rating, Matches).
     """
     games = rated_games(matches).where(F.col("Winner").isNotNull()).withColumn("day", match_date("Date")).where(
         F.col("day").isNotNull()
@@ -141,9 +160,20 @@ def elo_ratings(matches: DataFrame, home_flag: int = 1) -> DataFrame:
     )
     counted = cut(games.groupBy("home", "away", "day", "home_won").agg(F.count(F.lit(1)).alias("n")))
     groups = connected_groups(counted.select(F.col("home").alias("a"), F.col("away").alias("b")))
-    ordered = (
+    # In files by day, so that a step reads only its own.
+    placed = stored(
         counted.join(groups.select(F.col("Team").alias("home"), "Group_Team"), "home")
-        .select("Group_Team", F.unix_date("day").alias("day"), "home", "away", "home_won", "n")
-        .repartition("Group_Team").sortWithinPartitions("Group_Team", "day")
+        .select("Group_Team", F.unix_date("day").alias("day"), "home", "away", F.col("home_won").cast("double").alias("home_won"), "n")
+        .repartitionByRange("day"),
+        "elo-games",
     )
-    return ordered.mapInPandas(_replay, "Team string, Rating double").join(_games_per_team(games), "Team")
+    per_day = placed.groupBy("day").agg(F.count(F.lit(1)).alias("games")).orderBy("day").collect()
+    ratings = matches.sparkSession.createDataFrame([], "Group_Team string, Team string, Rating double")
+    for first, last in _spans([tuple(row) for row in per_day], games_at_once):
+        so_far = ratings.select(
+            "Group_Team", F.lit(BEFORE).alias("day"), F.col("Team").alias("home"), F.lit(None).cast("string").alias("away"),
+            F.col("Rating").alias("home_won"), F.lit(1).cast("bigint").alias("n"),
+        )
+        ordered = placed.where(F.col("day").between(first, last)).union(so_far).repartition("Group_Team").sortWithinPartitions("Group_Team", "day")
+        ratings = cut(ordered.mapInPandas(_replay, ratings.schema))
+    return ratings.select("Team", "Rating").join(_games_per_team(games), "Team")

@@ -12,8 +12,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from setpoint.operators.ratings import elo_ratings
 from setpoint.plans import analytics
 from setpoint.plans.match_reports_sql import match_date_sql
+from setpoint.sources.tables import match_results
 from tests.conftest import duck_for, sf_dir
 
 SF = "sf0.001"
@@ -167,6 +169,12 @@ def test_elo_ratings(spark, folder, rows):
         assert got[t][1] == matches[t]
 
 
+def test_elo_ratings_do_not_depend_on_the_games_taken_at_once(spark, folder):
+    matches = match_results(spark, folder)
+    whole, parts = ({r.Team: r.Rating for r in elo_ratings(matches, games_at_once=n).collect()} for n in (10**6, 60))
+    assert whole and parts == pytest.approx(whole, rel=1e-9)
+
+
 def test_team_pagerank(spark, folder, rows):
     edges = defaultdict(float)
     for h, a, s1, s2, p1, p2, w, d in _used(rows):
