@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from setpoint.functions import home_won, match_date, team_key
 from setpoint.operators.reports import distinct_matches
+from setpoint.session import stored
 
 FORM_DAYS = 365
 
@@ -17,10 +18,11 @@ def pre_match_features(matches: DataFrame) -> DataFrame:
     Form and meetings are first added up per team (or pair) and day, and windows run
     over these days, so repeated fixtures and busy teams cost one row per day.
     """
-    played = distinct_matches(matches).select(
+    # Stored, because form, meetings and the rows themselves would each remove repeated matches again.
+    played = stored(distinct_matches(matches).select(
         match_date("Date").alias("Match_Date"), team_key("Team_1").alias("Team_1"), team_key("Team_2").alias("Team_2"),
         home_won().alias("Home_Won"),
-    ).dropna().where("Team_1 != Team_2")
+    ).dropna().where("Team_1 != Team_2"), "played-matches")
     day = F.datediff("Match_Date", F.lit("1970-01-01").cast("date"))
 
     sides = played.select("Match_Date", F.inline(F.array(
