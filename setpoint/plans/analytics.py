@@ -10,6 +10,7 @@ from setpoint.operators import graph, ratings, sketches, streaks
 from setpoint.operators.appearances import AWAY, appearances
 from setpoint.operators.reports import with_season
 from setpoint.schema import FINISHED_SCORES, PERCENT_COLUMNS, SIDE_STATS
+from setpoint.session import stored
 from setpoint.sources.tables import match_results
 
 
@@ -144,7 +145,8 @@ def winner_prediction_model(spark: SparkSession, data_dir: str, first_test_seaso
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    rows = model_rows(match_results(spark, data_dir))
+    # Every step of the fit reads the rows again, so their texts are parsed once.
+    rows = stored(model_rows(match_results(spark, data_dir)), "model-rows")
     feature_cols = [c for c in rows.columns if c not in ("Season", "label")]
     filled = [f"{c}_filled" for c in feature_cols]
     train = rows.where(F.col("Season") < first_test_season)
