@@ -103,8 +103,11 @@ def text_features(text: str, automaton) -> list[float]:
     ]
 
 
-def add_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """Replace the column text (NULL counts as empty) by the columns of FEATURES and a vector of them."""
+def add_features(docs: DataFrame, lexicon: dict[str, float], keep_text: bool = False) -> DataFrame:
+    """Replace the column text (NULL counts as empty) by the columns of FEATURES and a vector of them.
+
+    With ``keep_text`` the text stays as well.
+    """
     def compute():
         automaton = _automaton(lexicon)
 
@@ -114,7 +117,7 @@ def add_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
 
         return build
 
-    built = map_texts(docs, compute, ", ".join(f"{name} double" for name in FEATURES))
+    built = map_texts(docs, compute, ", ".join(f"{name} double" for name in FEATURES), keep_text)
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(built)
 
 
@@ -149,13 +152,16 @@ class ToxicityModel:
         own = [c for c in docs.columns if c != "score"]
         if self.trees is None:
             return docs.select(*[F.col(f"`{c}`") for c in own], F.lit(0.0).alias("score"))
-        packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("doc"), F.col(text).alias("text"))
-        scored = self._raw(add_features(packed, self.lexicon).select("doc", "features"))
+        # The text is not packed with the other columns, so Python gets it once.
+        others = F.struct(*[F.col(f"`{c}`") for c in own if c != text])
+        packed = docs.select(others.alias("doc"), F.col(f"`{text}`").alias("text"))
+        scored = self._raw(add_features(packed, self.lexicon, text in own).select("doc", *["text"] * (text in own), "features"))
         calibrated = F.col("raw")
         if self.calibration is not None:
             scored, calibrated = self.calibration.transform(scored), F.col("prediction")
         # A thousandth of the trees' own probability keeps the order within a step of the calibration.
-        return scored.select("doc.*", (0.999 * calibrated + 0.001 * F.col("raw")).alias("score"))
+        kept = [F.col("text").alias(c) if c == text else F.col(f"doc.`{c}`") for c in own]
+        return scored.select(*kept, (0.999 * calibrated + 0.001 * F.col("raw")).alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
