@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ from setpoint.llm.benchmark_overlap import (
 from setpoint.llm.boilerplate_lines import drop_boilerplate_lines
 from setpoint.llm.curve_packing import hilbert_keys, pack_documents
 from setpoint.llm.shingle_duplicates import InvertedLists, near_duplicate_documents, without_near_duplicates
+from setpoint.llm.text_batches import BATCH_BYTES, map_texts
 from setpoint.llm.token_counts import add_token_counts
 from setpoint.llm.tokenizing import WORD_TOKENIZER, load_encoder, tokenizer_path
 from setpoint.session import work_folder
@@ -213,3 +215,14 @@ def test_proximity(spark):
     index = index_postings(docs, terms, adjacent=False)
     found = proximity_matches(index, terms, span=6).join(index, "page").select("doc_id", "item_id").collect()
     assert [tuple(r) for r in found] == [(1, "9")]
+
+
+def test_python_gets_long_texts_a_few_at_a_time(spark):
+    docs = spark.range(0, 100, 1, 1).select("id", F.repeat(F.lit("x"), 100_000).alias("text"))
+
+    def together(texts):
+        return {"chars": pa.array([sum(map(len, texts))] * len(texts), pa.int64())}
+
+    rows = map_texts(docs, lambda: together, "chars long").collect()
+    assert sorted(row["id"] for row in rows) == list(range(100))
+    assert max(row["chars"] for row in rows) <= BATCH_BYTES + 100_000
