op9: look only for near copies that can join two groups

Symptom: Grouping near copies took 583 task seconds per GB of documents, most of them in Python.
Evidence: On 0.51 GB, searching for links between groups took 97 s of task time and the signatures 96 s. Most of the search was looking up sets that were in the query's group already.
Fix: The search leaves out sets of the same group, sets searched before, and sets whose size rules out enough overlap. Signatures are computed in slices that fit the processor's cache.
Effect: at 0.6 GB of input CPU 628 -> 705 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 11273 -> 4702 s, shuffle 28.99 -> 28.99 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 20.12 GB, longest task 369 -> 59 s, peak JVM execution memory of a task 709 -> 709 MB; with hot keys, at 0.6 GB of input CPU 16232 -> 3048 s, shuffle 2.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 1563 -> 208 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -58,8 +58,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per band, equal for two sets whose smallest hashes agree in all rows of the band."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     smallest = np.full(BANDS * ROWS, np.uint32(0xFFFFFFFF))
-    for start in range(0, len(low), 4096):
-        np.minimum(smallest, (low[start:start + 4096] * _FACTORS).min(axis=1), out=smallest)
+    for start in range(0, len(low), 1024):
+        np.minimum(smallest, (low[start:start + 1024] * _FACTORS).min(axis=1), out=smallest)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in smallest.astype(np.uint64).reshape(BANDS, ROWS).T:
         keys = _mix(keys) + row
@@ -103,13 +103,15 @@ class InvertedLists:
             counts[start:start + step] = (self.postings[places] == sought).sum(axis=0)
         return counts
 
-    def similar(self, query: np.ndarray, percent: int = PERCENT) -> list[int]:
+    def similar(self, query: np.ndarray, percent: int = PERCENT, wanted: np.ndarray | None = None) -> list[int]:
         """The sets whose intersection with ``query`` is at least ``percent`` of the union.
 
+        ``wanted`` says for each set whether it is looked for; by default all are.
+
         Such a set shares at least T = percent of the query's shingles.  The
         longest lists, fewer than T, are set aside; the others are merged, and a
-        set that occurs in them often enough is looked up in the long lists by
-        binary search (DivideSkip).
+        set that occurs in them often enough for its size is looked up in the long
+        lists by binary search (DivideSkip).
         """
         needed = -(-percent * len(query) // 100)
         at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
@@ -120,11 +122,15 @@ class InvertedLists:
         at = at[np.argsort(lengths, kind="stable")]
         aside = int(needed / (0.01 * np.log2(lengths.max() + 1) + 1)) if lengths.max() > 1 else 0
         aside = min(aside, needed - 1)
-        short, long = at[:len(at) - aside], at[len(at) - aside:]
+        # Ascending lists keep the binary searches close together.
+        short, long = at[:len(at) - aside], np.sort(at[len(at) - aside:])
+        listed = np.concatenate([self.owners[i:j] for i, j in zip(self.starts[short], self.ends[short])])
+        if wanted is not None:
+            listed = listed[wanted[listed]]
         # The stable sort merges the lists, which are in order already; a heap in Python takes far longer.
-        merged = np.sort(np.concatenate([self.owners[i:j] for i, j in zip(self.starts[short], self.ends[short])]), kind="stable")
-        owners, times = np.unique(merged, return_counts=True)
-        often = times >= needed - aside
+        owners, times = np.unique(np.sort(listed, kind="stable"), return_counts=True)
+        most = np.minimum(times + aside, self.sizes[owners])
+        often = 100 * most >= percent * (len(query) + self.sizes[owners] - most)
         owners, shared = owners[often], times[often]
         if not len(owners):
             return []
@@ -191,11 +197,14 @@ def _joining_links(block: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
     lists = InvertedLists(sets)
     for i, shingles in enumerate(sets):
-        near = np.array(lists.similar(shingles), int)
-        groups, first = np.unique(group[near], return_index=True)
-        if len(groups) > 1:
-            rows += [(nodes[i], nodes[j]) for j in near[first] if group[j] != group[i]]
-            group[np.isin(group, groups)] = groups[0]
+        # Earlier sets have found their links to this one, and a link within a group joins nothing.
+        wanted = group != group[i]
+        wanted[:i] = False
+        if wanted.any():
+            near = np.array(lists.similar(shingles, wanted=wanted), int)
+            groups, first = np.unique(group[near], return_index=True)
+            rows += [(nodes[i], nodes[j]) for j in near[first]]
+            group[np.isin(group, groups)] = group[i]
     return pd.DataFrame(rows, columns=["a", "b"], dtype="int64")
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from setpoint.llm.benchmark_overlap import (
 )
 from setpoint.llm.boilerplate_lines import drop_boilerplate_lines
 from setpoint.llm.curve_packing import hilbert_keys, pack_documents
-from setpoint.llm.shingle_duplicates import InvertedLists, near_duplicate_documents, without_near_duplicates
+from setpoint.llm.shingle_duplicates import InvertedLists, _joining_links, near_duplicate_documents, without_near_duplicates
 from setpoint.llm.text_batches import BATCH_BYTES, map_texts
 from setpoint.llm.token_counts import add_token_counts
 from setpoint.llm.tokenizing import WORD_TOKENIZER, load_encoder, tokenizer_path
@@ -164,6 +165,17 @@ def test_long_lists_are_probed():
         assert sorted(lists.similar(query)) == want
 
 
+def test_only_sets_that_can_join_groups_are_probed(monkeypatch):
+    probed = []
+    probe = InvertedLists._probe
+    monkeypatch.setattr(InvertedLists, "_probe", lambda self, lists, owners: probed.extend(owners) or probe(self, lists, owners))
+    copies = [np.arange(i, 400 + i, dtype=np.uint64) for i in range(20)]
+    block = pd.DataFrame({"node": range(20), "component": [0] * 10 + [1] * 9 + [2], "shingles": [s.tobytes() for s in copies]})
+    assert list(map(tuple, _joining_links(block).to_numpy())) == [(0, 10), (0, 19)]
+    assert sorted(probed) == list(range(10, 20))
+    assert _joining_links(block.assign(component=0)).empty and len(probed) == 10
+
+
 def test_boilerplate_keeps_one_copy(spark):
     pages = [(i, f"menu\nbody {i}\n\nmenu", "a") for i in range(10)] + [(20, "menu\nbody", "b"), (21, None, "a"), (22, "", None)]
     pages += [(30 + i, "a page\ncopied often", "c") for i in range(10)]
