op13: build one table of hard negatives per task

Symptom: Mining hard negatives took 1,651 task seconds per GB of vectors, 1,367 of them in Python.
Evidence: Profiled on one block of 4,096 vectors, much of the time went into new label masks for every anchor and a small pandas table for every positive.
Fix: A task compares labels once per distinct label and builds one table of results at its end.
Effect: at 0.6 GB of input CPU 313 -> 289 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 8190 -> 4497 s, shuffle 5.78 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 149 -> 80 s, peak JVM execution memory of a task 379 -> 379 MB; with hot keys, at 0.6 GB of input CPU 281 -> 196 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -98,19 +98,24 @@ def _search(rows: DataFrame, anchors: DataFrame, count: int, same_label: bool) -
     have the anchor's label, but are not the anchor itself, or another label.
     """
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, labelled = [], {}
         if len(block) and len(asked):
             width = max(block["vector"].map(len).max(), asked["vector"].map(len).max())
             block = block.sort_values("number")  # longest first
             parts = [block.iloc[start:start + BUCKET] for start in range(0, len(block), BUCKET)]
             buckets = [Bucket(_matrix(part["vector"], width), part) for part in parts]
+            numbers = [part["number"].to_numpy() for part in parts]
             for number, label, anchor, targets in zip(
                 asked["number"], asked["label"], _matrix(asked["vector"], width), asked["targets"]
             ):
-                allowed = [((part["label"] == label) == same_label).to_numpy() & (part["number"] != number).to_numpy() for part in parts]
+                if label not in labelled:
+                    labelled[label] = [((part["label"] == label) == same_label).to_numpy() for part in parts]
+                allowed = [fits & (others != number) for fits, others in zip(labelled[label], numbers)]
                 for target, (ids, scores) in enumerate(_best_rows(buckets, allowed, anchor, targets, count)):
-                    found.append(pd.DataFrame({"anchor": number, "target": target, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"anchor": [], "target": [], "vec_id": [], "score": []}, dtype="int64")
+                    found.append((np.full(len(ids), number), np.full(len(ids), target), ids, scores))
+        # One table for all anchors: a small one for each would take longer than the search.
+        columns = [np.concatenate(column) for column in zip(*found)] or [np.zeros(0, np.int64)] * 4
+        return pd.DataFrame(dict(zip(["anchor", "target", "vec_id", "score"], columns)))
 
     blocks, shares = max(1, -(-rows.count() // BLOCK)), max(1, -(-anchors.count() // ANCHORS))
 

@@ -6,8 +6,10 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from setpoint.llm import hard_negatives, personal_data
 from setpoint.llm.hard_negatives import mine_hard_negatives
@@ -115,6 +117,24 @@ def test_hard_negatives_equal_plain_python(spark, monkeypatch, block):
     assert mine_hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_rows_without_a_number_as_label_are_negatives_only(spark):
+    rows = [(0, 1.0, [2.0]), (10, float("nan"), [2.0]), (1, 1.0, [1.0]), (2, float("nan"), [0.5]), (3, 2.0, [0.75]), (3, 2.0, [0.75])]
+    got = mine_hard_negatives(spark.createDataFrame(rows, "vec_id long, label double, embedding array<double>"), F.col("vec_id") % 10 == 0)
+    assert sorted((r.anchor_id, r.positive_id, r["rank"], r.negative_id) for r in got.collect()) == [(0, 1, 1, 3), (0, 1, 2, 3), (0, 1, 3, 2)]
+
+
+def test_a_task_builds_one_table_of_results(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", lambda self, search, schema: tasks.append(search) or spark.createDataFrame([], schema))
+    hard_negatives._search(spark.range(1).selectExpr("id AS number"), spark.range(1).selectExpr("id AS number"), 1, True)
+    block = pd.DataFrame({"number": range(9), "vec_id": range(9), "label": 1, "vector": [[i + 1] for i in range(9)]})
+    asked = block.assign(targets=[[{"low": 0.0, "high": 99.0}]] * 9)
+    built, table = [], pd.DataFrame
+    monkeypatch.setattr(hard_negatives.pd, "DataFrame", lambda *data, **more: built.append(1) or table(*data, **more))
+    found = tasks[0](block, asked)
+    assert len(built) == 1 and found["vec_id"].tolist() == [8] * 8 + [7]
+
+
 def plain_spans(text):
     """The spans in the strict formats by the plainest patterns."""
     def digits(value):
