winning_factors: keep the scan's code short enough to be compiled

Symptom: The statistics of 0.07 GB of matches took 859 task seconds per GB, nearly all in one scan.
Evidence: Spark generated a method of 11,983 bytes for the scan. The JVM interprets methods of more than 8,000 bytes instead of compiling them.
Fix: Percent text is parsed after the statistics have become rows, by two parsers instead of ten, and rows without a result or a value are dropped before they are added up.
Effect: at 1 GB of input CPU 1251 -> 763 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 104 -> 61 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6365 -> 2712 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 141 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1188 -> 763 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 97 -> 64 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -446,24 +446,25 @@ def winning_factors(matches: DataFrame) -> DataFrame:
     The correlation is that of the home side's lead in the statistic with a home
     win; it is NULL where either never varies.  All statistics come from one scan.
     """
-    def value(side: str, name: str, kind: str) -> Column:
-        column = F.col(f"{side}_{name}")
-        return percent_fraction(column) if kind == "STRING" else column.cast("double")
+    def raw(side: str, name: str, kind: str) -> list[Column]:
+        column, missing = F.col(f"{side}_{name}"), F.lit(None)
+        return [column.cast("string"), missing.cast("double")] if kind == "STRING" else [missing.cast("string"), column.cast("double")]
 
+    # Percent text is parsed once the statistics are rows: ten parsers would make a method too long for the JVM to compile.
     figures = F.inline(F.array(*[
-        F.struct(F.lit(name).alias("Statistic"), value("T1", name, kind).alias("home"), value("T2", name, kind).alias("away"))
-        for name, kind in SIDE_STATS
-    ]))
-    won = F.col("home_won")
-    rows = matches.select(home_won().alias("home_won"), figures).withColumn("used", won.isNotNull() & F.col("home").isNotNull() & F.col("away").isNotNull())
+        F.struct(F.lit(name), *raw("T1", name, kind), *raw("T2", name, kind)) for name, kind in SIDE_STATS
+    ])).alias("Statistic", "home_text", "home_number", "away_text", "away_number")
+    rows = matches.select(home_won().alias("won"), figures).select(
+        "Statistic", "won", *[F.coalesce(f"{side}_number", percent_fraction(f"{side}_text")).alias(side) for side in ("home", "away")]
+    ).dropna()
     # Rounded, so that equal leads stay equal: 0.46 - 0.45 and 0.45 - 0.44 differ in their last bits.
-    lead, result = F.when(F.col("used"), F.round(F.col("home") - F.col("away"), 12)), F.when(F.col("used"), won.cast("double"))
-    varies = (F.min(lead) < F.max(lead)) & (F.min(result) < F.max(result))
-    factors = rows.groupBy("Statistic").agg(
-        _count_if(F.col("used")).alias("Matches"),
-        F.avg(F.when(F.col("used"), F.when(won, F.col("home")).otherwise(F.col("away")))).alias("Winner_Avg"),
-        F.avg(F.when(F.col("used"), F.when(won, F.col("away")).otherwise(F.col("home")))).alias("Loser_Avg"),
-        F.when(varies, F.covar_pop(lead, result) / (F.stddev_pop(lead) * F.stddev_pop(result))).alias("Correlation"),
+    lead, won = F.round(F.col("home") - F.col("away"), 12), F.col("won")
+    result, varies = won.cast("double"), (F.min("lead") < F.max("lead")) & (F.min("won") < F.max("won"))
+    factors = rows.withColumn("lead", lead).groupBy("Statistic").agg(
+        F.count(F.lit(1)).alias("Matches"),
+        F.avg(F.when(won, F.col("home")).otherwise(F.col("away"))).alias("Winner_Avg"),
+        F.avg(F.when(won, F.col("away")).otherwise(F.col("home"))).alias("Loser_Avg"),
+        F.when(varies, F.covar_pop("lead", result) / (F.stddev_pop("lead") * F.stddev_pop(result))).alias("Correlation"),
     )
     names = matches.sparkSession.createDataFrame([(name,) for name, _ in SIDE_STATS], "Statistic string")
     return names.join(factors, "Statistic", "left").withColumn("Matches", F.coalesce("Matches", F.lit(0)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from setpoint.operators import reports, seasons
@@ -61,6 +63,28 @@ def test_statistic_that_never_varies_has_no_correlation(spark):
     assert len(reports.winning_factors(matches(spark, [])).collect()) == 19
 
 
+def test_leads_are_rounded_alike_whether_small_or_huge(spark):
+    rows = [
+        played("", "a", "b", w, T1_Srv_Eff=f"{x + 1}%", T2_Srv_Eff=f"{x}%", T1_Rec_Pos=f"{x}00000000%", T2_Rec_Pos="0%", T1_BP=x * 1000, T2_BP=None if x == 46 else 0)
+        for w, x in ((1, 44), (2, 45), (1, 46), (None, 47), (2, 48))
+    ]
+    factors = reports.winning_factors(matches(spark, rows))
+    got = {r.Statistic: (r.Matches, r.Correlation) for r in factors.collect()}
+    assert got["Srv_Eff"] == (4, None)
+    assert got["Rec_Pos"] == (4, pytest.approx(-0.5070926, abs=1e-6)) and got["BP"] == (3, pytest.approx(-0.6933752, abs=1e-6))
+
+
+def test_winning_factors_are_compiled(spark, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # An adaptive plan has no code before it runs.
+    try:
+        jobs.winning_factors(spark, sf_dir("sf0.001")).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # The JVM only interprets longer methods.
+
+
 def test_only_appearances_that_reach_a_record_are_compared_by_team(spark):
     plan = jobs.season_records(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Inner" in plan  # with the highest figures of each season
